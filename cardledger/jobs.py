@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardledger import session
 from cardledger.operators import corrections, sinks
-from cardledger.plans import cards, companies, integrity, products, quality, sales
+from cardledger.plans import approx, cards, companies, integrity, models, products, quality, sales
 from cardledger.plans.integrity import StarTables
 from cardledger.sources import tables as src
 
@@ -255,3 +255,65 @@ def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_table(
         corrections.dedupe_rows(src.transactions(spark, tables_dir)), session.new_run_dir(spark, "transactions")
     )
+
+
+def quarantine_bad_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Splits the payments into passing and quarantined rows with their reasons.
+
+    One write partitioned by the ``quarantined`` flag: the ``false`` folder is
+    the clean transactions table, the ``true`` folder the quarantine with its
+    reasons.  Returns the per-row verdicts read back from the written files.
+    """
+    star = star_tables(spark, tables_dir)
+    verdicts = integrity.quarantine_bad_transactions(star.transactions, star.companies, star.credit_cards, star.users)
+    location = session.new_run_dir(spark, "quarantine")
+    verdicts.write.partitionBy("quarantined").parquet(location)
+    return spark.read.parquet(location).select(
+        "id", "card_id", "business_id", "user_id", "reasons", F.col("quarantined").cast("boolean")
+    )
+
+
+def add_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds the typed cards dimension; returns the violations, writing the table only if none."""
+    from cardledger.plans.star_schema import add_card_dimension
+
+    return add_card_dimension(
+        spark,
+        src.credit_cards(spark, tables_dir),
+        src.transactions(spark, tables_dir),
+        session.new_run_dir(spark, "credit_cards"),
+    )
+
+
+# --- estimates and models --------------------------------------------------------
+
+def approx_distinct_users_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_per_company(src.transactions(spark, tables_dir))
+
+
+def approx_amount_quantiles_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles_per_company(src.transactions(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(src.transactions(spark, tables_dir), src.products(spark, tables_dir))
+
+
+def approx_daily_active_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_active_cards(src.transactions(spark, tables_dir))
+
+
+def decline_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains on payments before 2023, saves the model below the shared folder, scores every id."""
+    return models.decline_risk_model(
+        src.transactions(spark, tables_dir), model_path=session.new_run_dir(spark, "decline_model")
+    )
+
+
+def company_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters companies by sales profile; the fitted pipeline is saved below the shared folder."""
+    return models.company_segments(
+        src.transactions(spark, tables_dir),
+        src.companies(spark, tables_dir),
+        model_path=session.new_run_dir(spark, "segment_model"),
+    )
