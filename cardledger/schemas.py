@@ -144,3 +144,8 @@ REFERENCES = (
 def declared_lengths(schema: T.StructType) -> dict[str, int]:
     """Text columns of a layout mapped to their declared maximum length."""
     return {f.name: f.metadata[MAX_LENGTH] for f in schema.fields if MAX_LENGTH in f.metadata}
+
+
+def plain(schema: T.StructType) -> T.StructType:
+    """The layout without nullability constraints or metadata, as files are read."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])

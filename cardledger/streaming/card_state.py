@@ -1,0 +1,77 @@
+"""Per-card state for the live card status: the card's three latest payments.
+
+``applyInPandasWithState`` keeps, for every card, only its ``last_n`` newest
+payments (timestamp, id, declined).  Each micro-batch merges the new payments
+of a card into that state chunk by chunk (Arrow batches), so memory per card
+stays bounded however many payments one card receives, and a late payment
+older than the kept ones changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("timestamps", T.ArrayType(T.LongType())),
+    T.StructField("ids", T.ArrayType(T.StringType())),
+    T.StructField("declined", T.ArrayType(T.DoubleType())),
+])
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("card_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def _as_frame(timestamps, ids, declined) -> pd.DataFrame:
+    return pd.DataFrame({
+        "ts": pd.Series(timestamps, dtype="int64"),
+        "id": pd.Series(ids, dtype="object"),
+        "declined": pd.Series([np.nan if v is None else v for v in declined], dtype="float64"),
+    })
+
+
+def _newest(frame: pd.DataFrame, last_n: int) -> pd.DataFrame:
+    # Newest first: timestamp, then id, then a decline, each descending with missing values last.
+    ordered = frame.sort_values(["ts", "id", "declined"], ascending=False, na_position="last", kind="mergesort")
+    return ordered.head(last_n)
+
+
+def status_of(declined: pd.Series, last_n: int) -> str:
+    """'Active' when the non-NULL declines sum below ``last_n``; all-NULL is 'Inactive'."""
+    known = declined.dropna()
+    if len(known) == 0 or known.sum() >= last_n:
+        return "Inactive"
+    return "Active"
+
+
+def status_updater(last_n: int = 3):
+    """The state function: merge a card's new payments, emit its current status."""
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            timestamps, ids, declined = state.get
+            kept = _as_frame(timestamps, ids, declined)
+        else:
+            kept = _as_frame([], [], [])
+        for chunk in chunks:
+            ts = chunk["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
+            arrived = pd.DataFrame({
+                "ts": ts,
+                "id": chunk["id"].astype("object"),
+                "declined": chunk["declined"].astype("float64"),
+            })
+            kept = _newest(pd.concat([kept, arrived], ignore_index=True), last_n)
+        state.update((
+            [int(v) for v in kept["ts"]],
+            [None if v is None else str(v) for v in kept["id"]],
+            [None if np.isnan(v) else float(v) for v in kept["declined"]],
+        ))
+        yield pd.DataFrame({"card_id": [key[0]], "status": [status_of(kept["declined"], last_n)]})
+
+    return update
