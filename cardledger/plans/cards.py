@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from cardledger.operators.graph import connected_components
 from cardledger.operators.topn import latest_n_per_key
 
-# Newest first; equal timestamps fall back to the larger id, then to a decline.
-NEWEST_FIRST = (F.desc("timestamp"), F.desc("id"), F.desc_nulls_last("declined"))
+
+def newest_first() -> list:
+    """Payment order, newest first; equal timestamps fall back to the larger id, then a decline."""
+    return [F.desc("timestamp"), F.desc("id"), F.desc_nulls_last("declined")]
 
 
 def latest_per_card(txns: DataFrame, n: int = 3) -> DataFrame:
     """Each card's ``n`` latest payments, numbered from 1 (newest); NULL card ids form one group."""
-    ranked = latest_n_per_key(txns.select("card_id", "id", "timestamp", "declined", "amount"), "card_id", NEWEST_FIRST, n)
+    ranked = latest_n_per_key(txns.select("card_id", "id", "timestamp", "declined", "amount"), "card_id", newest_first(), n)
     return ranked.select("card_id", "position", "id", "timestamp", "declined", "amount")
 
 
@@ -33,7 +35,7 @@ def card_status(txns: DataFrame, last_n: int = 3) -> DataFrame:
     A card with fewer payments is Active; all-NULL flags give Inactive.  The
     aggregation reuses the window's partitioning on ``card_id``.
     """
-    latest = latest_n_per_key(txns.select("card_id", "id", "timestamp", "declined"), "card_id", NEWEST_FIRST, last_n)
+    latest = latest_n_per_key(txns.select("card_id", "id", "timestamp", "declined"), "card_id", newest_first(), last_n)
     declines = latest.groupBy("card_id").agg(F.sum("declined").alias("declines"))
     status = F.when(F.col("declines") < F.lit(last_n), F.lit("Active")).otherwise(F.lit("Inactive"))
     return declines.select("card_id", status.alias("status"))
