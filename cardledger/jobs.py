@@ -317,3 +317,18 @@ def company_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
         src.companies(spark, tables_dir),
         model_path=session.new_run_dir(spark, "segment_model"),
     )
+
+
+def publish_analysis_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every analysis over the tables to its own folder; returns one row per analysis."""
+    from cardledger.plans import workload
+
+    return workload.publish_analysis_outputs(spark, star_tables(spark, tables_dir), session.new_run_dir(spark, "analyses"))
+
+
+def monthly_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.monthly_country_revenue(src.transactions(spark, tables_dir), src.companies(spark, tables_dir))
+
+
+def decline_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.decline_reason_breakdown(src.transactions(spark, tables_dir))

@@ -44,6 +44,19 @@ def primary_key_violations(tables: Mapping[str, tuple[DataFrame, str]]) -> DataF
     return union_all(parts)
 
 
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Distinct non-NULL values of ``child.column`` that name no ``parent.parent_key``.
+
+    The child is first reduced to its distinct reference values (partial
+    aggregation per task, so a value held by a third of the rows is one row per
+    task), and only those meet the parent keys.  The result is usually tiny,
+    and adaptive execution broadcasts it to the next join once its size is
+    measured; nothing forces a broadcast of data of unknown size.
+    """
+    values = child.select(column).where(F.col(column).isNotNull()).distinct()
+    return values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+
+
 def foreign_key_violations(links: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Distinct child rows whose non-NULL reference names no parent key.
 
@@ -53,9 +66,7 @@ def foreign_key_violations(links: Sequence[tuple[str, DataFrame, str, DataFrame,
     parts = []
     for child_name, child, column, parent, parent_key in links:
         row_key = child.columns[0]
-        orphans = child.where(F.col(column).isNotNull()).join(
-            parent.select(F.col(parent_key).alias(column)), column, "left_anti"
-        )
+        orphans = child.join(orphan_values(child, column, parent, parent_key), column, "left_semi")
         parts.append(
             orphans.select(
                 F.lit(child_name).alias("child_table"),
@@ -119,13 +130,14 @@ def length_violations(tables: Mapping[str, tuple[DataFrame, T.StructType]]) -> D
 def flag_unknown(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``column`` is non-NULL and names no key of ``parent_keys``.
 
-    The parent keys are made distinct first so the left join never multiplies
-    rows; the row count of ``df`` is preserved.
+    Only the distinct orphan values are joined back, so the row count of
+    ``df`` is preserved and the large side is never shuffled on a skewed key
+    when the orphan set is small enough to broadcast.
     """
-    marker = f"__known_{flag}"
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-    joined = df.join(keys.withColumn(marker, F.lit(True)), column, "left")
-    return joined.select(*df.columns, (F.col(column).isNotNull() & F.col(marker).isNull()).alias(flag))
+    marker = f"__orphan_{flag}"
+    orphans = orphan_values(df, column, parent_keys, parent_keys.columns[0]).withColumn(marker, F.lit(True))
+    joined = df.join(orphans, column, "left")
+    return joined.select(*df.columns, F.coalesce(F.col(marker), F.lit(False)).alias(flag))
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.plans.companies import approved
@@ -140,3 +140,65 @@ SELECT user_id, CAST(COUNT(*) AS BIGINT) AS transactions,
        CAST(COUNT(DISTINCT card_id) AS BIGINT) AS cards
 FROM card_txns WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+
+def monthly_country_revenue(txns: DataFrame, companies: DataFrame) -> DataFrame:
+    """Approved revenue and payments per calendar month and company country.
+
+    The fact is reduced to one row per (company, month) before the join, so
+    the join and the final grouping handle only that small aggregate.
+    """
+    month = F.trunc(payment_day(), "month")
+    per_company = approved(txns).groupBy(F.col("business_id").alias("company_id"), month.alias("month")).agg(
+        F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("payments")
+    )
+    return (
+        per_company.join(companies.select("company_id", "country"), "company_id")
+        .groupBy("month", "country")
+        .agg(
+            F.sum("amount_sum").cast("decimal(22,2)").alias("total_amount"),
+            F.sum("payments").alias("approved_transactions"),
+        )
+    )
+
+
+MONTHLY_COUNTRY_REVENUE_SQL = """
+SELECT CAST(date_trunc('month', t.timestamp) AS DATE) AS month, c.country,
+       CAST(SUM(t.amount) AS DECIMAL(22,2)) AS total_amount,
+       CAST(COUNT(*) AS BIGINT) AS approved_transactions
+FROM card_txns t JOIN companies c ON t.business_id = c.company_id
+WHERE t.declined = 0
+GROUP BY 1, 2
+"""
+
+
+def decline_reason_breakdown(txns: DataFrame) -> DataFrame:
+    """Declined payments per (decline reason, channel), with each pair's share of its channel's declines.
+
+    The share is a window over the small aggregated result, one partition per
+    channel, after partial aggregation has reduced the payments.
+    """
+    counts = (
+        txns.where(F.col("declined") == 1)
+        .groupBy("decline_reason", "channel")
+        .agg(F.count(F.lit(1)).alias("declines"), F.sum("amount").alias("declined_amount"))
+    )
+    channel = Window.partitionBy("channel")
+    return counts.select(
+        "decline_reason",
+        "channel",
+        "declines",
+        "declined_amount",
+        (F.col("declines") / F.sum("declines").over(channel)).alias("share_of_channel"),
+    )
+
+
+DECLINE_REASON_BREAKDOWN_SQL = """
+WITH d AS (
+  SELECT decline_reason, channel, CAST(COUNT(*) AS BIGINT) AS declines,
+         CAST(SUM(amount) AS DECIMAL(22,2)) AS declined_amount
+  FROM card_txns WHERE declined = 1 GROUP BY 1, 2)
+SELECT decline_reason, channel, declines, declined_amount,
+       declines / SUM(declines) OVER (PARTITION BY channel) AS share_of_channel
+FROM d
+"""

@@ -120,11 +120,12 @@ def checked_append(
     The whole batch is checked first and the broken rules, with the offending
     ids, are written to ``report_path``.  Only an empty report lets the batch
     be appended, as new files in the table folder; otherwise nothing is
-    written to the table.  Returns (accepted, report).
+    written to the table.  Columns the batch omits are NULL, as in
+    ``insert_rows``.  Returns (accepted, report).
     """
     spark = batch.sparkSession
     existing = spark.read.parquet(table_path)
-    aligned = batch.select(*[F.col(f.name).cast(f.dataType) for f in existing.schema.fields])
+    aligned = corrections.insert_rows(existing.limit(0), batch)
     batch_violations(aligned, existing, companies, cards, users).write.mode("errorifexists").parquet(report_path)
     report = spark.read.parquet(report_path)
     accepted = report.isEmpty()

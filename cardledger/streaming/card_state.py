@@ -2,9 +2,10 @@
 
 ``applyInPandasWithState`` keeps, for every card, only its ``last_n`` newest
 payments (timestamp, id, declined).  Each micro-batch merges the new payments
-of a card into that state chunk by chunk (Arrow batches), so memory per card
-stays bounded however many payments one card receives, and a late payment
-older than the kept ones changes nothing.
+of a card into that state chunk by chunk (Arrow batches): a chunk is first cut
+to its own ``last_n`` newest rows with a vectorised sort, then merged with the
+kept rows.  Memory per card stays bounded however many payments one card
+receives, and a late payment older than the kept ones changes nothing.
 """
 
 from __future__ import annotations
@@ -27,25 +28,37 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# A missing timestamp sorts after every real one when newest comes first.
+MISSING_TIMESTAMP = np.iinfo(np.int64).min
 
-def _as_frame(timestamps, ids, declined) -> pd.DataFrame:
-    return pd.DataFrame({
-        "ts": pd.Series(timestamps, dtype="int64"),
-        "id": pd.Series(ids, dtype="object"),
-        "declined": pd.Series([np.nan if v is None else v for v in declined], dtype="float64"),
-    })
 
+def newest_key(row: tuple) -> tuple:
+    """Sort key, larger is newer: timestamp, then id, then a decline; missing values lowest."""
+    ts, payment_id, declined = row
+    return (ts, payment_id is not None, payment_id or "", declined is not None, declined or 0.0)
 
-def _newest(frame: pd.DataFrame, last_n: int) -> pd.DataFrame:
-    # Newest first: timestamp, then id, then a decline, each descending with missing values last.
-    ordered = frame.sort_values(["ts", "id", "declined"], ascending=False, na_position="last", kind="mergesort")
-    return ordered.head(last_n)
 
+def newest_rows(chunk: pd.DataFrame, last_n: int) -> list[tuple]:
+    """The chunk's ``last_n`` newest rows as (timestamp micros, id, declined) tuples."""
+    ts = chunk["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
+    ids = chunk["id"].to_numpy(dtype=object)
+    declined = chunk["declined"].to_numpy(dtype="float64")
+    if len(ts) > last_n:
+        id_rank = pd.Series(ids).rank(method="dense", na_option="bottom", ascending=True).to_numpy()
+        id_rank = np.where(pd.isna(ids), -1.0, id_rank)
+        order = np.lexsort((np.nan_to_num(declined, nan=-np.inf), id_rank, ts))
+        chosen = order[-last_n:]
+        ts, ids, declined = ts[chosen], ids[chosen], declined[chosen]
+    return [
+        (int(t), None if i is None or (isinstance(i, float) and np.isnan(i)) else str(i), None if np.isnan(d) else float(d))
+        for t, i, d in zip(ts, ids, declined)
+    ]
 
-def status_of(declined: pd.Series, last_n: int) -> str:
+
+def status_of(declined: list, last_n: int) -> str:
     """'Active' when the non-NULL declines sum below ``last_n``; all-NULL is 'Inactive'."""
-    known = declined.dropna()
-    if len(known) == 0 or known.sum() >= last_n:
+    known = [d for d in declined if d is not None]
+    if not known or sum(known) >= last_n:
         return "Inactive"
     return "Active"
 
@@ -54,24 +67,10 @@ def status_updater(last_n: int = 3):
     """The state function: merge a card's new payments, emit its current status."""
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            timestamps, ids, declined = state.get
-            kept = _as_frame(timestamps, ids, declined)
-        else:
-            kept = _as_frame([], [], [])
+        kept = list(zip(*state.get)) if state.exists else []
         for chunk in chunks:
-            ts = chunk["timestamp"].to_numpy(dtype="datetime64[us]").astype("int64")
-            arrived = pd.DataFrame({
-                "ts": ts,
-                "id": chunk["id"].astype("object"),
-                "declined": chunk["declined"].astype("float64"),
-            })
-            kept = _newest(pd.concat([kept, arrived], ignore_index=True), last_n)
-        state.update((
-            [int(v) for v in kept["ts"]],
-            [None if v is None else str(v) for v in kept["id"]],
-            [None if np.isnan(v) else float(v) for v in kept["declined"]],
-        ))
-        yield pd.DataFrame({"card_id": [key[0]], "status": [status_of(kept["declined"], last_n)]})
+            kept = sorted(kept + newest_rows(chunk, last_n), key=newest_key, reverse=True)[:last_n]
+        state.update(([r[0] for r in kept], [r[1] for r in kept], [r[2] for r in kept]))
+        yield pd.DataFrame({"card_id": [key[0]], "status": [status_of([r[2] for r in kept], last_n)]})
 
     return update

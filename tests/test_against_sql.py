@@ -32,6 +32,8 @@ CASES = {
     "daily_approved_revenue": (jobs.daily_approved_revenue, sales.DAILY_APPROVED_REVENUE_SQL),
     "transactions_in_band": (jobs.transactions_in_band, sales.TRANSACTIONS_IN_BAND_SQL),
     "user_activity_summary": (jobs.user_activity_summary, sales.USER_ACTIVITY_SUMMARY_SQL),
+    "monthly_country_revenue": (jobs.monthly_country_revenue, sales.MONTHLY_COUNTRY_REVENUE_SQL),
+    "decline_reason_breakdown": (jobs.decline_reason_breakdown, sales.DECLINE_REASON_BREAKDOWN_SQL),
     "latest_per_card": (jobs.latest_per_card, cards.LATEST_PER_CARD_SQL),
     "card_status": (jobs.card_status, cards.CARD_STATUS_SQL),
     "active_card_count": (jobs.active_card_count, cards.ACTIVE_CARD_COUNT_SQL),
