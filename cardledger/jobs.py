@@ -304,10 +304,8 @@ def approx_daily_active_cards(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def decline_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trains on payments before 2023, saves the model below the shared folder, scores every id."""
-    return models.decline_risk_model(
-        src.transactions(spark, tables_dir), model_path=session.new_run_dir(spark, "decline_model")
-    )
+    """Trains on payments before 2023, saves features and model below the shared folder, scores every id."""
+    return models.decline_risk_model(src.transactions(spark, tables_dir), work_dir=session.new_run_dir(spark, "decline_model"))
 
 
 def company_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,9 +80,8 @@ def train_decline_model(features: DataFrame, before: dt.datetime = SCORING_START
     """Fit a logistic regression on labelled payments strictly before ``before``."""
     training = features.where(F.col("label").isNotNull() & (F.col("timestamp") < F.lit(before).cast("timestamp_ntz")))
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, standardization=True),
     ])
     return pipeline.fit(training)
 
@@ -93,12 +92,20 @@ def score_declines(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.groupBy("id").agg(F.max("p").alias("decline_probability"))
 
 
-def decline_risk_model(txns: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Train on payments before 2023, optionally save the model, score every id."""
+def decline_risk_model(txns: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Train on payments before 2023, score every id; with ``work_dir``, persist the work.
+
+    With ``work_dir`` the features are written once as a Parquet table there
+    (fitting and scoring read them several times, and the lineage is cut at a
+    reliable copy) and the fitted pipeline is saved to ``work_dir/model``.
+    """
     features = risk_features(txns)
+    if work_dir:
+        features.write.mode("errorifexists").parquet(f"{work_dir}/features")
+        features = txns.sparkSession.read.parquet(f"{work_dir}/features")
     model = train_decline_model(features)
-    if model_path:
-        model.write().save(model_path)
+    if work_dir:
+        model.write().save(f"{work_dir}/model")
     return score_declines(model, features)
 
 
