@@ -18,6 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _reliable_copy(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the checkpoint folder, computing it only once.
+
+    A checkpoint of an unpersisted DataFrame computes it twice (once to
+    count, once to write); persisting first lets the write read the cached
+    blocks.  The returned DataFrame reads the checkpoint files, so the cache
+    can go.
+    """
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def connected_components(
     edges: DataFrame, item: str, vertex_a: str, vertex_b: str, max_rounds: int = 100, checkpoint_every: int = 1
 ) -> DataFrame:
@@ -33,8 +47,8 @@ def connected_components(
         .distinct()
     )
     labels = edges.select(F.col(item).alias("item")).distinct().withColumn("label", F.col("item"))
-    labels = labels.checkpoint(eager=True)
-    incidence = incidence.checkpoint(eager=True)
+    labels = _reliable_copy(labels)
+    incidence = _reliable_copy(incidence)
     for round_number in range(1, max_rounds + 1):
         vertex_labels = incidence.join(labels, "item").groupBy("vertex").agg(F.min("label").alias("vertex_label"))
         offered = incidence.join(vertex_labels, "vertex").groupBy("item").agg(F.min("vertex_label").alias("offered"))
@@ -44,7 +58,7 @@ def connected_components(
             (F.col("offered") < F.col("label")).alias("changed"),
         )
         if round_number % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
+            updated = _reliable_copy(updated)
         else:
             updated = updated.cache()
         changed = updated.where(F.col("changed")).limit(1).count()
