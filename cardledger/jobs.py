@@ -330,3 +330,7 @@ def monthly_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decline_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.decline_reason_breakdown(src.transactions(spark, tables_dir))
+
+
+def card_expiry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.card_expiry_report(src.credit_cards(spark, tables_dir), src.transactions(spark, tables_dir))

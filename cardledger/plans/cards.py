@@ -124,3 +124,43 @@ def card_iban_groups(cards: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     labels = connected_components(edges, "card_id", "a", "b", checkpoint_every=checkpoint_every)
     sizes = labels.groupBy("group_id").agg(F.count_distinct("card_id").alias("group_size"))
     return labels.join(sizes, "group_id").select("card_id", "group_id", "group_size")
+
+
+def card_expiry_report(cards: DataFrame, txns: DataFrame, recent_days: int = 90) -> DataFrame:
+    """Cards per expiry month, with how many were used recently and how many are up for renewal.
+
+    The expiry text ``MM/DD/YY`` is parsed leniently; a text that does not
+    parse falls in the NULL month.  "Recently" means within ``recent_days``
+    before the latest payment in the table (a scalar subquery).  Payments are
+    reduced to one last-use time per card before the join.
+    """
+    latest = txns.select(F.max("timestamp")).scalar()
+    last_use = txns.where(F.col("card_id").isNotNull()).groupBy(F.col("card_id").alias("id")).agg(
+        F.max("timestamp").alias("last_used")
+    )
+    recent = F.col("last_used") >= (latest - F.expr(f"INTERVAL {int(recent_days)} DAYS"))
+    expiry = F.try_to_date(F.col("expiring_date"), "MM/dd/yy")
+    return (
+        cards.select("id", "expiring_date", "card_renewal_flag")
+        .join(last_use, "id", "left")
+        .groupBy(F.trunc(expiry, "month").alias("expiry_month"))
+        .agg(
+            F.count(F.lit(1)).alias("cards"),
+            F.count(F.when(recent, F.lit(1))).alias("recently_used"),
+            F.count(F.when(F.col("card_renewal_flag") == 1, F.lit(1))).alias("renewal_flagged"),
+        )
+    )
+
+
+CARD_EXPIRY_REPORT_SQL = """
+WITH last_use AS (SELECT card_id, MAX(timestamp) AS last_used FROM card_txns
+                  WHERE card_id IS NOT NULL GROUP BY card_id),
+latest AS (SELECT MAX(timestamp) AS ts FROM card_txns)
+SELECT CAST(date_trunc('month', try_strptime(cc.expiring_date, '%m/%d/%y')) AS DATE) AS expiry_month,
+       CAST(COUNT(*) AS BIGINT) AS cards,
+       CAST(COUNT(CASE WHEN l.last_used >= (SELECT ts FROM latest) - INTERVAL 90 DAY THEN 1 END) AS BIGINT)
+         AS recently_used,
+       CAST(COUNT(CASE WHEN cc.card_renewal_flag = 1 THEN 1 END) AS BIGINT) AS renewal_flagged
+FROM credit_cards cc LEFT JOIN last_use l ON l.card_id = cc.id
+GROUP BY 1
+"""

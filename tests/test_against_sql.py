@@ -40,6 +40,7 @@ CASES = {
     "card_iban_lookup": (jobs.card_iban_lookup, cards.CARD_IBAN_LOOKUP_SQL),
     "unused_cards": (jobs.unused_cards, cards.UNUSED_CARDS_SQL),
     "user_card_mismatch": (jobs.user_card_mismatch, cards.USER_CARD_MISMATCH_SQL),
+    "card_expiry_report": (jobs.card_expiry_report, cards.CARD_EXPIRY_REPORT_SQL),
     "transaction_products": (jobs.transaction_products, products.TRANSACTION_PRODUCTS_SQL),
     "product_sales": (jobs.product_sales, products.PRODUCT_SALES_SQL),
     "product_sales_approved": (jobs.product_sales_approved, products.PRODUCT_SALES_APPROVED_SQL),
