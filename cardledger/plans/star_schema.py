@@ -10,6 +10,7 @@ existing tables as they were.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,15 +76,20 @@ def build_star_schema(
 
     ``files`` maps each target table (users, companies, credit_cards,
     transactions, products) to its file or files; users takes both user files.
-    Returns one summary row per table.
+    Returns one summary row per table.  The five files are parsed
+    concurrently, and the rule counts of all tables are one Spark action
+    whose independent stages run side by side.
     """
-    staged = {
-        name: delimited.load_delimited(
+    def stage(name: str) -> DataFrame:
+        return delimited.load_delimited(
             spark, files[name], schemas.STAR_TABLES[name], f"{staging_dir}/{name}", sep=SEPARATORS[name]
         )
-        for name in LOAD_ORDER
-    }
-    counts = [row.asDict() for name in LOAD_ORDER for row in _rule_counts(name, staged[name], staged).collect()]
+
+    with ThreadPoolExecutor(max_workers=len(LOAD_ORDER)) as pool:
+        staged = dict(zip(LOAD_ORDER, pool.map(stage, LOAD_ORDER)))
+    per_table = integrity.union_all([_rule_counts(name, staged[name], staged) for name in LOAD_ORDER])
+    by_name = {row.table_name: row.asDict() for row in per_table.collect()}
+    counts = [by_name[name] for name in LOAD_ORDER]
     loaded = all(c["key_violations"] == 0 and c["reference_violations"] == 0 and c["length_violations"] == 0 for c in counts)
     if loaded:
         for name in LOAD_ORDER:

@@ -113,24 +113,30 @@ def _summary(spark: SparkSession, written: Sequence[tuple[str, str]]) -> DataFra
     return spark.createDataFrame(rows, SUMMARY)
 
 
+def _write_all(builders: Mapping[str, Callable[[], DataFrame]], output_dir: str, parallel_jobs: int) -> list[tuple[str, str]]:
+    """Write independent analyses concurrently; the result keeps the given order."""
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        return list(pool.map(lambda item: _write(item[0], item[1], output_dir), builders.items()))
+
+
 def publish_analysis_outputs(
     spark: SparkSession, star: StarTables, output_dir: str, parallel_jobs: int = 4
 ) -> DataFrame:
     """Write every analysis to ``output_dir/<name>``; return one summary row per analysis."""
-    builders = every_analysis(star)
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        written = list(pool.map(lambda item: _write(item[0], item[1], output_dir), builders.items()))
-    return _summary(spark, written)
+    return _summary(spark, _write_all(every_analysis(star), output_dir, parallel_jobs))
 
 
 def run_full_workload(
-    spark: SparkSession, files: Mapping[str, str | Sequence[str]], work_dir: str
+    spark: SparkSession, files: Mapping[str, str | Sequence[str]], work_dir: str, parallel_jobs: int = 4
 ) -> DataFrame:
     """Load, check, correct and analyse in the original order; one summary row per step.
 
     The load's checks are reported as a step; the analyses then run on the
     staged tables whether or not the checks passed, as the original script
-    did after its loads.
+    did after its loads.  The analyses within each group read the same
+    tables and run concurrently; the corrections and the deletion separate
+    the groups, so every analysis sees the tables as the original order has
+    them.
     """
     written: list[tuple[str, str]] = []
     checks = star_schema.build_star_schema(spark, files, f"{work_dir}/tables", f"{work_dir}/staging")
@@ -143,8 +149,7 @@ def run_full_workload(
         transactions=staged["transactions"],
         products=staged["products"],
     )
-    for name, build in first_group(star).items():
-        written.append(_write(name, build, work_dir))
+    written.extend(_write_all(first_group(star), work_dir, parallel_jobs))
 
     card_id, iban = IBAN_FIX
     fixed = corrections.update_where(star.credit_cards, F.col("id") == card_id, "iban", iban)
@@ -167,6 +172,5 @@ def run_full_workload(
         transactions=spark.read.parquet(f"{work_dir}/transactions_after_deletion"),
         products=star.products,
     )
-    for name, build in second_group(after).items():
-        written.append(_write(name, build, work_dir))
+    written.extend(_write_all(second_group(after), work_dir, parallel_jobs))
     return _summary(spark, written)
