@@ -59,7 +59,7 @@ def _sales_per_product(pairs: DataFrame, products: DataFrame) -> DataFrame:
 def product_sales(products: DataFrame, txns: DataFrame) -> DataFrame:
     """Transactions listing each product, declined ones included, most sold first.
 
-    As in the original workload, the result is empty unless at least one
+    By definition the result is empty unless at least one
     payment was approved (an uncorrelated EXISTS gate).
     """
     gate = approved(txns).exists()

@@ -3,7 +3,7 @@
 ``publish_analysis_outputs`` writes each analysis's result to its own folder;
 the writes are independent Spark jobs and run concurrently from a small thread
 pool, so the cluster is kept busy while small results finish.
-``run_full_workload`` replays the original exercise order: load and check the
+``run_full_workload`` runs the workload in its defined order: load and check the
 source files, correct the tables, run the first group of analyses, delete the
 one transaction, run the second group.
 """
@@ -28,7 +28,7 @@ SUMMARY = T.StructType([
     T.StructField("output", T.StringType()),
 ])
 
-# The corrections of the original exercise.
+# The standard corrections: one IBAN fix, one insert that must be refused, one deletion.
 IBAN_FIX = ("CcU-2938", "TR323456312213576817699999")
 REMOVED_TRANSACTION = "000447FE-B650-4DCF-85DE-C7ED0EE1CAAD"
 REJECTED_INSERT = {
@@ -44,7 +44,7 @@ REJECTED_INSERT = {
 
 
 def first_group(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
-    """Analyses that run before the deletion, in script order."""
+    """Analyses that run before the deletion, in workload order."""
     t, c = star.transactions, star.companies
     return {
         "selling_countries": lambda: companies.selling_countries(t, c),
@@ -62,7 +62,7 @@ def first_group(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
 
 
 def second_group(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
-    """Analyses that run after the deletion, in script order."""
+    """Analyses that run after the deletion, in workload order."""
     t, c, p = star.transactions, star.companies, star.products
     return {
         "marketing_view": lambda: companies.marketing_view(t, c),
@@ -129,13 +129,13 @@ def publish_analysis_outputs(
 def run_full_workload(
     spark: SparkSession, files: Mapping[str, str | Sequence[str]], work_dir: str, parallel_jobs: int = 4
 ) -> DataFrame:
-    """Load, check, correct and analyse in the original order; one summary row per step.
+    """Load, check, correct and analyse in workload order; one summary row per step.
 
     The load's checks are reported as a step; the analyses then run on the
-    staged tables whether or not the checks passed, as the original script
-    did after its loads.  The analyses within each group read the same
+    staged tables whether or not the checks passed, so a refused load
+    still yields every analysis.  The analyses within each group read the same
     tables and run concurrently; the corrections and the deletion separate
-    the groups, so every analysis sees the tables as the original order has
+    the groups, so every analysis sees the tables as the workload order has
     them.
     """
     written: list[tuple[str, str]] = []
