@@ -108,7 +108,7 @@ WHERE t.user_id IS NOT NULL AND cc.user_id IS NOT NULL AND t.user_id <> cc.user_
 """
 
 
-def card_iban_groups(cards: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def card_iban_groups(cards: DataFrame) -> DataFrame:
     """Clusters of cards linked by a shared IBAN or owner, directly or through other cards.
 
     The cards are edges of a graph whose vertices are IBAN and owner values, so
@@ -121,7 +121,7 @@ def card_iban_groups(cards: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.when(F.col("iban").isNotNull(), F.concat(F.lit("iban:"), F.col("iban"))).alias("a"),
         F.when(F.col("user_id").isNotNull(), F.concat(F.lit("user:"), F.col("user_id").cast("string"))).alias("b"),
     )
-    labels = connected_components(edges, "card_id", "a", "b", checkpoint_every=checkpoint_every)
+    labels = connected_components(edges, "card_id", "a", "b")
     sizes = labels.groupBy("group_id").agg(F.count_distinct("card_id").alias("group_size"))
     return labels.join(sizes, "group_id").select("card_id", "group_id", "group_size")
 

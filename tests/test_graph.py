@@ -50,3 +50,20 @@ def test_sample_cards_match_brute_force(spark, odd):
     rows = [(r.id, r.iban, r.user_id) for r in table.select("id", "iban", "user_id").collect()]
     got = {r.card_id: (r.group_id, r.group_size) for r in cards.card_iban_groups(table).collect()}
     assert got == brute_force_groups(rows)
+
+
+def test_long_chain_settles(spark):
+    # A chain of 1000 cards: neighbours alternately share an IBAN and an owner; ids are scrambled
+    # so the smallest id sits in the middle of the chain.
+    n = 1000
+    names = [f"c{(i * 7919) % n:04d}" for i in range(n)]
+    rows = []
+    for i, card in enumerate(names):
+        iban = f"IB{(i + 1) // 2}"
+        owner = i // 2
+        rows.append((card, iban, owner))
+    full = [tuple({"id": c, "iban": i, "user_id": u}.get(f.name) for f in schemas.CREDIT_CARDS.fields) for c, i, u in rows]
+    table = spark.createDataFrame(full, schemas.plain(schemas.CREDIT_CARDS))
+    got = {r.card_id: (r.group_id, r.group_size) for r in cards.card_iban_groups(table).collect()}
+    assert got == brute_force_groups(rows)
+    assert set(got.values()) == {("c0000", n)}
