@@ -77,3 +77,23 @@ def test_star_schema_refused_on_dirty_tables(spark, sf0001):
     assert not any(r.loaded for r in summary.values())
     import os
     assert not os.path.exists(f"{folder}/tables")
+
+
+def test_windows_line_ends_leave_no_carriage_return(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    path = tmp_path / "crlf.csv"
+    path.write_bytes(b'"id","user_id"\r\n"a","1"\r\n"b","2"\r\n')
+    layout = T.StructType(schemas.CREDIT_CARDS.fields[:2])
+    got = [tuple(r) for r in delimited.read_delimited(spark, str(path), layout).collect()]
+    assert got == [("a", 1), ("b", 2)]
+
+
+def test_quoted_separator_and_newline_free_text(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    path = tmp_path / "semi.csv"
+    path.write_text('"id";"user_id"\n"x;y, z";"7"\n', encoding="utf-8")
+    layout = T.StructType(schemas.CREDIT_CARDS.fields[:2])
+    got = [tuple(r) for r in delimited.read_delimited(spark, str(path), layout, sep=";").collect()]
+    assert got == [("x;y, z", 7)]
