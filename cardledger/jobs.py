@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardledger import session
 from cardledger.operators import corrections, sinks
-from cardledger.plans import approx, cards, companies, integrity, models, products, quality, sales
+from cardledger.plans import approx, cards, companies, integrity, models, products, quality, sales, star_schema, workload
 from cardledger.plans.integrity import StarTables
 from cardledger.sources import tables as src
 
@@ -275,9 +275,7 @@ def quarantine_bad_transactions(spark: SparkSession, tables_dir: str) -> DataFra
 
 def add_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adds the typed cards dimension; returns the violations, writing the table only if none."""
-    from cardledger.plans.star_schema import add_card_dimension
-
-    return add_card_dimension(
+    return star_schema.add_card_dimension(
         spark,
         src.credit_cards(spark, tables_dir),
         src.transactions(spark, tables_dir),
@@ -319,8 +317,6 @@ def company_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_analysis_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every analysis over the tables to its own folder; returns one row per analysis."""
-    from cardledger.plans import workload
-
     return workload.publish_analysis_outputs(spark, star_tables(spark, tables_dir), session.new_run_dir(spark, "analyses"))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import types as T
 
 from cardledger import schemas
 from cardledger.plans import star_schema
@@ -39,8 +42,6 @@ def _write(path, text):
     '"id","user_id"\n"a","x1"\n',
 ])
 def test_malformed_line_fails_the_load(spark, tmp_path, body):
-    from pyspark.sql import types as T
-
     path = tmp_path / "bad.csv"
     _write(path, body)
     layout = T.StructType(schemas.CREDIT_CARDS.fields[:2])
@@ -50,8 +51,6 @@ def test_malformed_line_fails_the_load(spark, tmp_path, body):
 
 
 def test_quoting_and_null_marks(spark, tmp_path):
-    from pyspark.sql import types as T
-
     path = tmp_path / "ok.csv"
     _write(path, '"id","user_id"\n"","1"\n\\N,2\n" é ","\\N"\n"a""b;c,d","3"\n')
     layout = T.StructType(schemas.CREDIT_CARDS.fields[:2])
@@ -75,13 +74,10 @@ def test_star_schema_refused_on_dirty_tables(spark, sf0001):
     assert summary["users"].rows_read == src.users(spark, sf0001).count()
     assert summary["transactions"].reference_violations > 0
     assert not any(r.loaded for r in summary.values())
-    import os
     assert not os.path.exists(f"{folder}/tables")
 
 
 def test_windows_line_ends_leave_no_carriage_return(spark, tmp_path):
-    from pyspark.sql import types as T
-
     path = tmp_path / "crlf.csv"
     path.write_bytes(b'"id","user_id"\r\n"a","1"\r\n"b","2"\r\n')
     layout = T.StructType(schemas.CREDIT_CARDS.fields[:2])
@@ -90,8 +86,6 @@ def test_windows_line_ends_leave_no_carriage_return(spark, tmp_path):
 
 
 def test_quoted_separator_and_newline_free_text(spark, tmp_path):
-    from pyspark.sql import types as T
-
     path = tmp_path / "semi.csv"
     path.write_text('"id";"user_id"\n"x;y, z";"7"\n', encoding="utf-8")
     layout = T.StructType(schemas.CREDIT_CARDS.fields[:2])
