@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cardledger.plans import cards, companies, products, sales
+from cardledger.plans import cards, companies, products, sales, workload
+from cardledger.plans.integrity import StarTables
 from cardledger.sources import tables as src
 
 
@@ -35,3 +36,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_fact_is_aggregated_before_joining_companies(spark, sf001):
     text = plan(companies.company_volume_bands(src.transactions(spark, sf001), src.companies(spark, sf001)))
     assert "partial_count" in text
+
+
+def test_no_analysis_plans_a_cross_or_nested_loop_join(spark, sf0001):
+    star = StarTables(
+        users=src.users(spark, sf0001),
+        companies=src.companies(spark, sf0001),
+        credit_cards=src.credit_cards(spark, sf0001),
+        transactions=src.transactions(spark, sf0001),
+        products=src.products(spark, sf0001),
+    )
+    for name, build in workload.every_analysis(star).items():
+        text = build()._jdf.queryExecution().sparkPlan().toString()
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
