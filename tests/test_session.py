@@ -6,8 +6,8 @@ from cardledger import session
 
 
 def test_shared_dir_comes_from_the_session(spark):
-    configured = spark.conf.get("spark.checkpoint.dir").rstrip("/")
-    assert session.shared_dir(spark) == configured
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert session.shared_dir(spark) == configured.rstrip("/")
 
 
 def test_run_folders_are_fresh(spark):
