@@ -330,3 +330,7 @@ def decline_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_expiry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.card_expiry_report(src.credit_cards(spark, tables_dir), src.transactions(spark, tables_dir))
+
+
+def company_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.company_revenue_trend(src.transactions(spark, tables_dir), src.companies(spark, tables_dir))

@@ -202,3 +202,57 @@ SELECT decline_reason, channel, declines, declined_amount,
        declines / SUM(declines) OVER (PARTITION BY channel) AS share_of_channel
 FROM d
 """
+
+
+def company_revenue_trend(txns: DataFrame, companies: DataFrame) -> DataFrame:
+    """Approved revenue per company and month, with the previous calendar month's and the change.
+
+    The previous month's revenue is 0 when the company sold nothing that
+    month and NULL for its first month with a sale.  Payments without a
+    timestamp form a NULL month, which has no previous month.  The fact is reduced to
+    one row per (company, month) before the window, so the window sorts at
+    most one row per company and month however busy a company is.
+    """
+    month = F.trunc(payment_day(), "month")
+    monthly = approved(txns).groupBy(F.col("business_id").alias("company_id"), month.alias("month")).agg(
+        F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("approved_transactions")
+    )
+    by_month = Window.partitionBy("company_id").orderBy(F.asc_nulls_last("month"))
+    earlier_month, earlier_amount = F.lag("month").over(by_month), F.lag("total_amount").over(by_month)
+    previous = (
+        F.when(F.col("month").isNull() | earlier_month.isNull(), F.lit(None))
+        .when(earlier_month == F.add_months(F.col("month"), -1), earlier_amount)
+        .otherwise(F.lit(0))
+        .cast("decimal(22,2)")
+    )
+    trend = monthly.withColumn("previous_month_amount", previous)
+    return trend.join(companies.select("company_id", "company_name"), "company_id").select(
+        "company_id",
+        "company_name",
+        "month",
+        "total_amount",
+        "approved_transactions",
+        "previous_month_amount",
+        (F.col("total_amount") - F.col("previous_month_amount")).alias("change"),
+    )
+
+
+COMPANY_REVENUE_TREND_SQL = """
+WITH m AS (
+  SELECT business_id AS company_id, CAST(date_trunc('month', timestamp) AS DATE) AS month,
+         SUM(amount) AS total_amount, CAST(COUNT(*) AS BIGINT) AS approved_transactions
+  FROM card_txns WHERE declined = 0 GROUP BY 1, 2),
+w AS (
+  SELECT *, lag(month) OVER (PARTITION BY company_id ORDER BY month NULLS LAST) AS earlier_month,
+         lag(total_amount) OVER (PARTITION BY company_id ORDER BY month NULLS LAST) AS earlier_amount
+  FROM m)
+SELECT w.company_id, c.company_name, w.month, CAST(w.total_amount AS DECIMAL(22,2)) AS total_amount,
+       w.approved_transactions,
+       CAST(CASE WHEN w.month IS NULL OR earlier_month IS NULL THEN NULL
+                 WHEN earlier_month = CAST(w.month - INTERVAL 1 MONTH AS DATE) THEN earlier_amount
+                 ELSE 0 END AS DECIMAL(22,2)) AS previous_month_amount,
+       w.total_amount - CASE WHEN w.month IS NULL OR earlier_month IS NULL THEN NULL
+                 WHEN earlier_month = CAST(w.month - INTERVAL 1 MONTH AS DATE) THEN earlier_amount
+                 ELSE 0 END AS change
+FROM w JOIN companies c ON c.company_id = w.company_id
+"""

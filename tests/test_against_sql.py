@@ -34,6 +34,7 @@ CASES = {
     "user_activity_summary": (jobs.user_activity_summary, sales.USER_ACTIVITY_SUMMARY_SQL),
     "monthly_country_revenue": (jobs.monthly_country_revenue, sales.MONTHLY_COUNTRY_REVENUE_SQL),
     "decline_reason_breakdown": (jobs.decline_reason_breakdown, sales.DECLINE_REASON_BREAKDOWN_SQL),
+    "company_revenue_trend": (jobs.company_revenue_trend, sales.COMPANY_REVENUE_TREND_SQL),
     "latest_per_card": (jobs.latest_per_card, cards.LATEST_PER_CARD_SQL),
     "card_status": (jobs.card_status, cards.CARD_STATUS_SQL),
     "active_card_count": (jobs.active_card_count, cards.ACTIVE_CARD_COUNT_SQL),

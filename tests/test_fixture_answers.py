@@ -154,3 +154,17 @@ def test_null_business_id_passes_and_stays(spark, tables):
     rows = fixture.PAYMENTS + [("t9", "c5", None, fixture.ts("2024-03-15 10:00:00"), Decimal("5.00"), 0, "12", 3)]
     extended = fixture.payments(spark, rows)
     assert [r.company_id for r in companies.companies_without_transactions(extended, tables["c"]).collect()] == ["b-5"]
+
+
+def test_revenue_trend_counts_a_gap_month_as_zero(spark, tables):
+    rows = fixture.PAYMENTS + [
+        ("t20", "c1", "b-1", fixture.ts("2024-01-15 10:00:00"), Decimal("30.00"), 0, None, 1),
+        ("t21", "c1", "b-1", fixture.ts("2024-04-02 10:00:00"), Decimal("50.00"), 0, None, 1),
+    ]
+    trend = sales.company_revenue_trend(fixture.payments(spark, rows), tables["c"]).where("company_id = 'b-1'")
+    got = [(r.month, r.total_amount, r.previous_month_amount, r.change) for r in trend.orderBy("month").collect()]
+    assert got == [
+        (dt.date(2024, 1, 1), Decimal("30.00"), None, None),
+        (dt.date(2024, 3, 1), Decimal("100.01"), Decimal("0.00"), Decimal("100.01")),
+        (dt.date(2024, 4, 1), Decimal("50.00"), Decimal("100.01"), Decimal("-50.01")),
+    ]
