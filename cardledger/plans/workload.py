@@ -99,6 +99,10 @@ def every_analysis(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
         "approx_amount_quantiles_per_company": lambda: approx.approx_amount_quantiles_per_company(t),
         "approx_top_products": lambda: approx.approx_top_products(t, p),
         "approx_daily_active_cards": lambda: approx.approx_daily_active_cards(t),
+        "monthly_country_revenue": lambda: sales.monthly_country_revenue(t, c),
+        "decline_reason_breakdown": lambda: sales.decline_reason_breakdown(t),
+        "company_revenue_trend": lambda: sales.company_revenue_trend(t, c),
+        "card_expiry_report": lambda: cards.card_expiry_report(cc, t),
     }
 
 
