@@ -18,6 +18,7 @@ DEFAULT_BAND_DATES = (dt.date(2015, 4, 29), dt.date(2018, 7, 20), dt.date(2024,
 
 
 def payment_day(timestamp: str = "timestamp") -> Column:
+    """Calendar date of a payment timestamp (no time-zone shift)."""
     return F.to_date(F.col(timestamp))
 
 
