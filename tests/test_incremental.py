@@ -29,3 +29,13 @@ def test_each_file_loaded_exactly_once(spark, odd):
     assert result.count() == expected.count()
     assert same_rows(result.collect(), expected.collect())
     assert spark.read.parquet(refused).count() == 1
+
+
+def test_rerun_without_new_files_changes_nothing(spark, odd):
+    folder = new_run_dir(spark, "incremental_rerun")
+    landing, table, refused, checkpoint = (f"{folder}/{p}" for p in ("landing", "table", "refused", "checkpoint"))
+    layout = schemas.plain(schemas.TRANSACTIONS)
+    src.transactions(spark, odd).repartition(2).write.parquet(landing)
+    first = incremental.load_new_files(spark, landing, layout, table, refused, checkpoint).count()
+    again = incremental.load_new_files(spark, landing, layout, table, refused, checkpoint).count()
+    assert first == again == src.transactions(spark, odd).count()

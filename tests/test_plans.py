@@ -49,3 +49,9 @@ def test_no_analysis_plans_a_cross_or_nested_loop_join(spark, sf0001):
     for name, build in workload.every_analysis(star).items():
         text = build()._jdf.queryExecution().sparkPlan().toString()
         assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, name
+
+
+def test_top_k_reports_do_not_sort_everything(spark, sf001):
+    txns = src.transactions(spark, sf001)
+    for df in (sales.top_sales_days(txns), companies.top_company_by_average(txns, src.companies(spark, sf001))):
+        assert "TakeOrderedAndProject" in plan(df)
