@@ -101,10 +101,11 @@ def add_card_dimension(spark: SparkSession, card_rows: DataFrame, txns: DataFram
     """Create the typed, empty cards table, append the rows, check, write only if clean.
 
     Returns the violations found (check, row_id, column_name); the table is
-    written to ``table_path`` only when there are none.
+    written to ``table_path`` only when there are none.  Rows naming a column
+    the layout lacks are an error, as in ``insert_rows``.
     """
     empty = spark.createDataFrame([], schemas.CREDIT_CARDS)
-    cards = corrections.insert_rows(empty, card_rows.select(*[c for c in card_rows.columns if c in empty.columns]))
+    cards = corrections.insert_rows(empty, card_rows)
     violations = card_dimension_violations(cards, txns)
     violations.write.mode("errorifexists").parquet(f"{table_path}_violations")
     found = spark.read.parquet(f"{table_path}_violations")
