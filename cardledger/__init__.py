@@ -18,6 +18,5 @@ Layout:
 * ``plans`` - the analyses themselves, grouped by subject.
 * ``streaming`` - Structured Streaming versions of the live analyses.
 * ``jobs`` - one entry point per analysis taking ``(spark, tables_dir)``.
+* ``session`` - the shared folder jobs write below (``spark.checkpoint.dir``).
 """
-
-__all__ = ["schemas", "session"]
