@@ -16,8 +16,10 @@ component's smallest node, that node names the component.
 
 Each operation is a grouped minimum (partial aggregation per task, so a node
 with a huge number of neighbours is no hot spot) and one join on the node
-key.  The edge table is checkpointed to the cluster's checkpoint folder every
-round, which cuts the lineage and lets a long job survive lost executors.
+key.  The minimums are written before that join: both sides then come
+straight from a shuffle, and Spark can split the join partition of a huge node.
+The edge table is written every round too.  All of it goes below the cluster's
+shared folder, which cuts the lineage and lets a long job survive lost executors.
 """
 
 from __future__ import annotations
@@ -25,19 +27,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.operators.sinks import write_table
+from cardledger.session import new_run_dir
 
-def _reliable_copy(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the checkpoint folder, computing it only once.
 
-    A checkpoint of an unpersisted DataFrame computes it twice (once to
-    count, once to write); persisting first lets the write read the cached
-    blocks.  The returned DataFrame reads the checkpoint files, so the cache
-    can go.
-    """
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+def _written(df: DataFrame) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back."""
+    return write_table(df, new_run_dir(df.sparkSession, "graph"))
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -47,7 +43,7 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
     arcs = _both_directions(edges)
-    smallest = arcs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = _written(arcs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     linked = arcs.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return linked.where(F.col("u") != F.col("v")).distinct()
 
@@ -55,7 +51,7 @@ def large_star(edges: DataFrame) -> DataFrame:
 def small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = _written(oriented.groupBy("u").agg(F.min("v").alias("m")))
     neighbours = oriented.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = smallest.select("u", F.col("m").alias("v"))
     return neighbours.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
@@ -73,14 +69,31 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return shared_leaves.unionByName(centres_with_parents).limit(1).count() == 0
 
 
+def star_centres(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Map every node of ``edges`` (columns ``u`` and ``v``) to the smallest node of its component.
+
+    Returns ``node`` and ``centre``, with a row for the centre itself.
+    ``max_rounds`` only guards against a runaway job; the algorithm needs far
+    fewer rounds.
+    """
+    graph = _written(edges.where(F.col("u") != F.col("v")).distinct())
+    for _ in range(max_rounds):
+        if _is_star_forest(graph):
+            break
+        graph = _written(small_star(large_star(graph)))
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    oriented = graph.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("centre"))
+    return oriented.unionByName(oriented.select(F.col("centre").alias("node"), "centre").distinct())
+
+
 def connected_components(
     edges: DataFrame, item: str, vertex_a: str, vertex_b: str, max_rounds: int = 100
 ) -> DataFrame:
     """Label every item with the smallest item id of its component, as ``group_id``.
 
     ``edges`` holds one row per item with two nullable vertex columns; an item
-    with no vertex forms its own component.  ``max_rounds`` only guards
-    against a runaway job; the algorithm needs far fewer rounds.
+    with no vertex forms its own component.
     """
     items = edges.select(F.col(item).alias("item")).where(F.col("item").isNotNull()).distinct()
     node = F.concat(F.lit("item:"), F.col(item))
@@ -88,19 +101,9 @@ def connected_components(
         edges.select(node.alias("u"), F.concat(F.lit("vertex:"), F.col(vertex_a)).alias("v"))
         .unionByName(edges.select(node.alias("u"), F.concat(F.lit("vertex:"), F.col(vertex_b)).alias("v")))
         .where(F.col("u").isNotNull() & F.col("v").isNotNull())
-        .distinct()
     )
-    graph = _reliable_copy(graph)
-    for _ in range(max_rounds):
-        graph = _reliable_copy(small_star(large_star(graph)))
-        if _is_star_forest(graph):
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    oriented = graph.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("centre"))
-    centres = oriented.select(F.col("centre").alias("node"), F.col("centre")).distinct()
     membership = (
-        oriented.unionByName(centres)
+        star_centres(graph, max_rounds)
         .where(F.col("node").startswith("item:"))
         .select(F.substring(F.col("node"), len("item:") + 1, 1 << 30).alias("item"), "centre")
     )
