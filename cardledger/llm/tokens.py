@@ -42,6 +42,9 @@ LOCAL_NORMALIZERS = (
     {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
 )
 
+#: Marks that begin a new match after a letter in ``WORD_SPLITTERS``.
+MARKS = ".,;:!?"
+
 _SPACE_INSIDE_SPACES = re.compile(r"\s \s")
 _SPACE_BESIDE_CHARACTER = re.compile(r"(?<=\S) | (?=\S)")
 
@@ -87,13 +90,22 @@ class TextEncoder:
             and spec["normalizer"] in LOCAL_NORMALIZERS
             and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
         )
+        self.marks = dict(zip(MARKS, self.encode(list(MARKS)), strict=True))
         self.first = Remembered(self.encode)
-        self.after_space = Remembered(lambda words: self.encode([" " + w for w in words]))
+        self.after_space = Remembered(self._encode_after_space)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_after_space(self, words: list[str]) -> list[bytes]:
+        """Encode each word behind a space; one that ends in a mark is put together from the bare word and the mark."""
+        known = self.after_space.known
+        bare = [w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() and w[-2] < "\u0250" else w for w in words]
+        missing = list(set(bare).difference(known))
+        known.update(zip(missing, self.encode([" " + w for w in missing]), strict=True))
+        return [known[b] if len(b) == len(w) else known[b] + self.marks[w[-1]] for b, w in zip(bare, words, strict=True)]
+
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The same as ``encode``, faster for many texts that share words."""
         if not self.by_word:
