@@ -88,4 +88,5 @@ def remove_repeated_lines(docs: DataFrame, length: int = 3) -> DataFrame:
             yield pa.record_batch(list(fields.values()), list(fields))
 
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    return keyed.join(places, ["doc_id", "text_hash"], "left").select("row", "places").mapInArrow(work, docs.schema)
+    # The texts are shuffled at every size, so small runs show what large ones need.
+    return keyed.join(places.hint("merge"), ["doc_id", "text_hash"], "left").select("row", "places").mapInArrow(work, docs.schema)

@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
     rows = docs.where("doc_id IS NOT NULL").select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_first"))
     nth = F.row_number().over(Window.partitionBy("_first").orderBy("_row.text"))
-    kept = rows.join(first, "_first", "left_semi").withColumn("_nth", nth).where("_nth = 1").select("_row.*")
+    kept = rows.join(first.hint("merge"), "_first", "left_semi").withColumn("_nth", nth).where("_nth = 1").select("_row.*")
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
