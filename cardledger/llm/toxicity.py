@@ -136,7 +136,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.passage_scores(texts) + self.shift, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> ToxicityModel:
     """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``: 0 or 1) marks.
 
     The model is fitted on at most ``per_class`` documents of either class, taken by a
