@@ -109,6 +109,7 @@ def train(samples: DataFrame, even: float = 0.5) -> list[float]:
     character before and a column for each after it, in the order of ``ALPHABET`` behind one for
     all others.  Only its counts, twice as many at most, reach the Spark driver.
 
+    What followed a character rarely or never is estimated from how often it occurs at all.
     The known secrets are of few forms, but in a random string any character may follow.
     That model therefore gives the share ``even`` of its probability evenly to all.
     """
@@ -121,7 +122,8 @@ def train(samples: DataFrame, even: float = 0.5) -> list[float]:
         seen[row["secret"]][row["step"]["a"]][row["step"]["b"]] = row["count"]
 
     def chance(secret: bool, a: int, b: int) -> float:
-        observed = (seen[secret][a][b] + 1 / size) / (sum(seen[secret][a]) + 1)
+        anywhere = (sum(row[b] for row in seen[secret]) + 1 / size) / (sum(map(sum, seen[secret])) + 1)
+        observed = (seen[secret][a][b] + anywhere) / (sum(seen[secret][a]) + 1)
         return even / size + (1 - even) * observed if secret else observed
 
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(size) for b in range(size)]

@@ -173,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
     spark = docs.sparkSession
     marked = write_table(fingerprints(docs, shingle), new_run_dir(spark, "fingerprints"))
     points = write_table(marked.where("doc_id IS NOT NULL").groupBy("point").agg(F.min("doc_id").alias("node")), new_run_dir(spark, "points"))
-    shards = -(-points.count() // shard)
+    shards = max(1, -(-points.count() // shard))
     taken = points.select("point").orderBy(F.xxhash64("point")).limit(sample).toPandas()["point"].to_numpy(np.int64)
     tree = top_of_tree(taken.view(np.uint64), min(shards, sample // LEAF))
 
