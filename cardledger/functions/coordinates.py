@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_valid_coordinate(text: str | Column, limit: int) -> Column:
@@ -19,7 +19,7 @@ def is_valid_coordinate(text: str | Column, limit: int) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     trimmed = F.trim(col)
     integer_digits = F.regexp_extract(trimmed, r"^[+-]?0*([0-9]*)", 1)
-    fraction_digits = F.regexp_extract(trimmed, r"\.([0-9]*)$", 1)
+    fraction_digits = F.regexp_extract(trimmed, r"\.([0-9]*)\z", 1)
     limit_text = str(limit)
     within = (F.length(integer_digits) < F.lit(len(limit_text))) | (
         (F.length(integer_digits) == F.lit(len(limit_text)))

@@ -14,8 +14,12 @@ from cardledger.schemas import MONEY
 
 
 def mean_to_cents(total: Column, count: Column) -> Column:
-    """Round ``total / count`` half up to cents; NULL when ``count`` is 0."""
-    return F.round(F.try_divide(total, count), 2).cast(MONEY)
+    """Round ``total / count`` half up to cents; NULL when ``count`` is 0.
+
+    A sum of sums has a wider decimal type, whose quotient would keep fewer places
+    and be rounded twice, so the total gets the width of a single sum again.
+    """
+    return F.round(F.try_divide(total.cast("decimal(22,2)"), count), 2).cast(MONEY)
 
 
 def rounded_mean(amount: str | Column) -> Column:

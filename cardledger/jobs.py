@@ -258,19 +258,20 @@ def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Splits the payments into passing and quarantined rows with their reasons.
+    """Splits the payments into the passing ones, in the transactions layout, and a quarantine with reasons.
 
-    One write partitioned by the ``quarantined`` flag: the ``false`` folder is
-    the clean transactions table, the ``true`` folder the quarantine with its
-    reasons.  Returns the per-row verdicts read back from the written files.
+    The two tables are written side by side.  Returns the verdict on every row, read back from them.
     """
     star = star_tables(spark, tables_dir)
     verdicts = integrity.quarantine_bad_transactions(star.transactions, star.companies, star.credit_cards, star.users)
     location = session.new_run_dir(spark, "quarantine")
-    verdicts.write.partitionBy("quarantined").parquet(location)
-    return spark.read.parquet(location).select(
-        "id", "card_id", "business_id", "user_id", "reasons", F.col("quarantined").cast("boolean")
-    )
+    verdicts = verdicts.persist()
+    passing = sinks.write_table(verdicts.where(~F.col("quarantined")).select(star.transactions.columns), f"{location}/transactions")
+    held = sinks.write_table(verdicts.where("quarantined").drop("quarantined"), f"{location}/quarantined")
+    verdicts.unpersist()
+    keys = ["id", "card_id", "business_id", "user_id"]
+    passed = passing.select(*keys, F.array().cast("array<string>").alias("reasons"), F.lit(False).alias("quarantined"))
+    return passed.unionByName(held.select(*keys, "reasons", F.lit(True).alias("quarantined")))
 
 
 def add_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

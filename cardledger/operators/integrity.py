@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardledger.operators.sinks import write_table
 from cardledger.schemas import declared_lengths
+from cardledger.session import new_run_dir
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -49,12 +51,13 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key:
 
     The child is first reduced to its distinct reference values (partial
     aggregation per task, so a value held by a third of the rows is one row per
-    task), and only those meet the parent keys.  The result is usually tiny,
-    and adaptive execution broadcasts it to the next join once its size is
-    measured; nothing forces a broadcast of data of unknown size.
+    task), and only those meet the parent keys.  The result is written below the
+    shared folder: the next join reads both sides straight from a shuffle or a
+    small table, so Spark can split a value that many rows hold.
     """
     values = child.select(column).where(F.col(column).isNotNull()).distinct()
-    return values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+    orphans = values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+    return write_table(orphans, new_run_dir(child.sparkSession, "orphans"))
 
 
 def foreign_key_violations(links: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:

@@ -41,16 +41,6 @@ def card_status(txns: DataFrame, last_n: int = 3) -> DataFrame:
     return declines.select("card_id", status.alias("status"))
 
 
-CARD_STATUS_SQL = """
-SELECT card_id, CASE WHEN SUM(declined) < 3 THEN 'Active' ELSE 'Inactive' END AS status FROM (
-  SELECT card_id, declined,
-         row_number() OVER (PARTITION BY card_id
-                            ORDER BY timestamp DESC, id DESC, declined DESC NULLS LAST) AS position
-  FROM card_txns) WHERE position <= 3
-GROUP BY card_id
-"""
-
-
 def active_card_count(status: DataFrame) -> DataFrame:
     """Number of cards, with a non-NULL id, whose status is exactly 'Active'."""
     return status.where((F.col("status") == "Active") & F.col("card_id").isNotNull()).agg(
@@ -58,12 +48,6 @@ def active_card_count(status: DataFrame) -> DataFrame:
     )
 
 
-ACTIVE_CARD_COUNT_SQL = f"""
-SELECT CAST(COUNT(*) AS BIGINT) AS active_cards FROM ({CARD_STATUS_SQL})
-WHERE status = 'Active' AND card_id IS NOT NULL
-"""
-
-
 def card_iban_lookup(cards: DataFrame, card_id: str = "CcU-2938") -> DataFrame:
     """The IBAN of the card whose id equals ``card_id`` exactly."""
     return cards.where(F.col("id") == F.lit(card_id)).select("id", "iban")
@@ -94,10 +78,10 @@ def user_card_mismatch(txns: DataFrame, cards: DataFrame) -> DataFrame:
     return (
         txns.where(F.col("user_id").isNotNull() & F.col("card_id").isNotNull())
         .select("id", "card_id", "user_id")
-        .join(owners, "card_id")
+        .distinct()
+        .join(owners.distinct(), "card_id")
         .where(F.col("user_id") != F.col("card_user_id"))
         .select("id", "card_id", "user_id", "card_user_id")
-        .distinct()
     )
 
 

@@ -65,13 +65,12 @@ GROUP BY 1 HAVING COUNT(DISTINCT country) >= 2
 def transaction_id_conflicts(txns: DataFrame) -> DataFrame:
     """Ids delivered with differing contents: distinct versions and all rows per id.
 
-    Each row is reduced to its id and two independent hashes of the whole row
-    (96 bits), so the shuffle carries narrow rows rather than full ones; two
-    different rows of one id agree on both hashes with negligible probability.
+    Ids are counted on their own first.  Only the rows of repeated ids are then
+    compared, by all their columns, with NULL equal to NULL.
     """
-    columns = [F.col(c) for c in txns.columns]
-    fingerprints = txns.select("id", F.xxhash64(*columns).alias("h1"), F.hash(*columns).alias("h2"))
-    versions = fingerprints.groupBy("id", "h1", "h2").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = txns.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("id").alias("repeated_id"))
+    rows = txns.join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    versions = rows.groupBy(*txns.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("id")
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.operators import corrections
-from cardledger.plans import approx, cards, companies, integrity, products, quality, sales, star_schema
+from cardledger.operators.sinks import write_table
+from cardledger.plans import approx, cards, companies, integrity, models, products, quality, sales, star_schema
 from cardledger.plans.integrity import StarTables
+from cardledger.session import new_run_dir
 
 SUMMARY = T.StructType([
     T.StructField("step", T.IntegerType()),
@@ -103,21 +105,25 @@ def every_analysis(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
         "decline_reason_breakdown": lambda: sales.decline_reason_breakdown(t),
         "company_revenue_trend": lambda: sales.company_revenue_trend(t, c),
         "card_expiry_report": lambda: cards.card_expiry_report(cc, t),
+        "card_iban_groups": lambda: cards.card_iban_groups(cc),
+        "card_iban_lookup": lambda: cards.card_iban_lookup(cc),
+        "company_lookup_ignore_case": lambda: companies.company_lookup_ignore_case(c),
+        "decline_risk_model": lambda: models.decline_risk_model(t, work_dir=new_run_dir(t.sparkSession, "decline_model")),
+        "company_segments": lambda: models.company_segments(t, c, model_path=new_run_dir(t.sparkSession, "segment_model")),
     }
 
 
-def _write(name: str, build: Callable[[], DataFrame], output_dir: str) -> tuple[str, str]:
+def _write(name: str, build: Callable[[], DataFrame], output_dir: str) -> tuple[str, int, str]:
+    """Write one result; returns its name, rows and folder."""
     path = f"{output_dir}/{name}"
-    build().write.mode("errorifexists").parquet(path)
-    return name, path
+    return name, write_table(build(), path).count(), path
 
 
-def _summary(spark: SparkSession, written: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = [(i, name, spark.read.parquet(path).count(), path) for i, (name, path) in enumerate(written, start=1)]
-    return spark.createDataFrame(rows, SUMMARY)
+def _summary(spark: SparkSession, written: Sequence[tuple[str, int, str]]) -> DataFrame:
+    return spark.createDataFrame([(i, *step) for i, step in enumerate(written, start=1)], SUMMARY)
 
 
-def _write_all(builders: Mapping[str, Callable[[], DataFrame]], output_dir: str, parallel_jobs: int) -> list[tuple[str, str]]:
+def _write_all(builders: Mapping[str, Callable[[], DataFrame]], output_dir: str, parallel_jobs: int) -> list[tuple[str, int, str]]:
     """Write independent analyses concurrently; the result keeps the given order."""
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         return list(pool.map(lambda item: _write(item[0], item[1], output_dir), builders.items()))
@@ -142,7 +148,7 @@ def run_full_workload(
     the groups, so every analysis sees the tables as the workload order has
     them.
     """
-    written: list[tuple[str, str]] = []
+    written: list[tuple[str, int, str]] = []
     checks = star_schema.build_star_schema(spark, files, f"{work_dir}/tables", f"{work_dir}/staging")
     written.append(_write("load_checks", lambda: checks, work_dir))
     staged = {name: spark.read.parquet(f"{work_dir}/staging/{name}") for name in star_schema.LOAD_ORDER}
@@ -153,26 +159,34 @@ def run_full_workload(
         transactions=staged["transactions"],
         products=staged["products"],
     )
-    written.extend(_write_all(first_group(star), work_dir, parallel_jobs))
 
     card_id, iban = IBAN_FIX
     fixed = corrections.update_where(star.credit_cards, F.col("id") == card_id, "iban", iban)
     written.append(_write("cards_iban_fixed", lambda: fixed, work_dir))
     insert = spark.createDataFrame([REJECTED_INSERT])
+    refusals = f"{work_dir}/insert_refusals"
     accepted, _ = star_schema.checked_append(
-        insert, f"{work_dir}/staging/transactions", star.companies, star.credit_cards, star.users, f"{work_dir}/insert_refusals"
+        insert, f"{work_dir}/staging/transactions", star.companies, star.credit_cards, star.users, refusals
     )
-    written.append((("insert_accepted" if accepted else "insert_refused"), f"{work_dir}/insert_refusals"))
-    written.append(_write("company_lookup_ignore_case", lambda: companies.company_lookup_ignore_case(star.companies), work_dir))
+    written.append(("insert_accepted" if accepted else "insert_refused", spark.read.parquet(refusals).count(), refusals))
     narrowed = corrections.drop_column(spark.read.parquet(f"{work_dir}/cards_iban_fixed"), "pan")
     written.append(_write("cards_without_pan", lambda: narrowed, work_dir))
+    corrected = StarTables(
+        users=star.users,
+        companies=star.companies,
+        credit_cards=spark.read.parquet(f"{work_dir}/cards_without_pan"),
+        transactions=spark.read.parquet(f"{work_dir}/staging/transactions"),
+        products=star.products,
+    )
+    written.extend(_write_all(first_group(corrected), work_dir, parallel_jobs))
+    written.append(_write("company_lookup_ignore_case", lambda: companies.company_lookup_ignore_case(star.companies), work_dir))
 
     kept = corrections.delete_where(spark.read.parquet(f"{work_dir}/staging/transactions"), F.col("id") == REMOVED_TRANSACTION)
     written.append(_write("transactions_after_deletion", lambda: kept, work_dir))
     after = StarTables(
         users=star.users,
         companies=star.companies,
-        credit_cards=spark.read.parquet(f"{work_dir}/cards_without_pan"),
+        credit_cards=corrected.credit_cards,
         transactions=spark.read.parquet(f"{work_dir}/transactions_after_deletion"),
         products=star.products,
     )

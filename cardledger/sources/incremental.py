@@ -4,7 +4,7 @@ A Structured Streaming file source over the landing folder records in its
 checkpoint which files each micro-batch took, so a restarted load neither
 re-reads a loaded file nor skips one.  The micro-batch itself only names its
 files: each file's layout is checked against the declared schema from its
-Parquet footer (metadata only), matching files are read whole and written to
+Parquet footer (metadata only, several at a time), matching files are read whole and written to
 the table folder ``batch_id=<n>``, and mismatching files are recorded as
 refused with none of their rows loaded.  A replayed batch rewrites its own
 folder, so loaded rows are never duplicated and never rewritten otherwise.
@@ -12,11 +12,16 @@ folder, so loaded rows are never duplicated and never rewritten otherwise.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+#: Footers read at the same time.
+FOOTERS = 16
 
 REFUSALS = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -32,10 +37,12 @@ def _loader(spark: SparkSession, schema: T.StructType, table_dir: str, refused_d
     wanted = _layout(schema)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        files = sorted(r.file_path for r in batch.select(F.col("_metadata.file_path").alias("file_path")).distinct().collect())
+        named = batch.select(F.col("_metadata.file_path").alias("file_path")).distinct()
+        files = sorted(unquote(r.file_path) for r in named.collect())
+        with ThreadPoolExecutor(FOOTERS) as pool:
+            layouts = list(pool.map(lambda path: _layout(spark.read.parquet(path).schema), files))
         good, refused = [], []
-        for path in files:
-            found = _layout(spark.read.parquet(path).schema)
+        for path, found in zip(files, layouts, strict=True):
             if found == wanted:
                 good.append(path)
             else:

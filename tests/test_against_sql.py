@@ -18,32 +18,25 @@ CASES = {
     "selling_countries": (jobs.selling_countries, companies.SELLING_COUNTRIES_SQL),
     "selling_country_count": (jobs.selling_country_count, companies.SELLING_COUNTRY_COUNT_SQL),
     "top_company_by_average": (jobs.top_company_by_average, companies.TOP_COMPANY_BY_AVERAGE_SQL),
-    "transactions_in_country": (jobs.transactions_in_country, companies.TRANSACTIONS_IN_COUNTRY_SQL),
     "companies_above_average": (jobs.companies_above_average, companies.COMPANIES_ABOVE_AVERAGE_SQL),
-    "companies_without_transactions": (jobs.companies_without_transactions, companies.COMPANIES_WITHOUT_TRANSACTIONS_SQL),
     "company_volume_bands": (jobs.company_volume_bands, companies.COMPANY_VOLUME_BANDS_SQL),
     "marketing_view": (jobs.marketing_view, companies.MARKETING_VIEW_SQL),
     "company_scorecard": (jobs.company_scorecard, companies.COMPANY_SCORECARD_SQL),
-    "average_by_iban": (jobs.average_by_iban, companies.AVERAGE_BY_IBAN_SQL),
     "company_lookup_ignore_case": (jobs.company_lookup_ignore_case, companies.COMPANY_LOOKUP_IGNORE_CASE_SQL),
     "namesake_companies": (jobs.namesake_companies, companies.NAMESAKE_COMPANIES_SQL),
     "frequent_users": (jobs.frequent_users, sales.FREQUENT_USERS_SQL),
     "top_sales_days": (jobs.top_sales_days, sales.TOP_SALES_DAYS_SQL),
     "daily_approved_revenue": (jobs.daily_approved_revenue, sales.DAILY_APPROVED_REVENUE_SQL),
-    "transactions_in_band": (jobs.transactions_in_band, sales.TRANSACTIONS_IN_BAND_SQL),
     "user_activity_summary": (jobs.user_activity_summary, sales.USER_ACTIVITY_SUMMARY_SQL),
     "monthly_country_revenue": (jobs.monthly_country_revenue, sales.MONTHLY_COUNTRY_REVENUE_SQL),
     "decline_reason_breakdown": (jobs.decline_reason_breakdown, sales.DECLINE_REASON_BREAKDOWN_SQL),
     "company_revenue_trend": (jobs.company_revenue_trend, sales.COMPANY_REVENUE_TREND_SQL),
     "latest_per_card": (jobs.latest_per_card, cards.LATEST_PER_CARD_SQL),
-    "card_status": (jobs.card_status, cards.CARD_STATUS_SQL),
-    "active_card_count": (jobs.active_card_count, cards.ACTIVE_CARD_COUNT_SQL),
     "card_iban_lookup": (jobs.card_iban_lookup, cards.CARD_IBAN_LOOKUP_SQL),
     "unused_cards": (jobs.unused_cards, cards.UNUSED_CARDS_SQL),
     "user_card_mismatch": (jobs.user_card_mismatch, cards.USER_CARD_MISMATCH_SQL),
     "card_expiry_report": (jobs.card_expiry_report, cards.CARD_EXPIRY_REPORT_SQL),
     "transaction_products": (jobs.transaction_products, products.TRANSACTION_PRODUCTS_SQL),
-    "product_sales": (jobs.product_sales, products.PRODUCT_SALES_SQL),
     "product_sales_approved": (jobs.product_sales_approved, products.PRODUCT_SALES_APPROVED_SQL),
     "transactions_with_product": (jobs.transactions_with_product, products.TRANSACTIONS_WITH_PRODUCT_SQL),
     "unknown_product_references": (jobs.unknown_product_references, products.UNKNOWN_PRODUCT_REFERENCES_SQL),

@@ -14,6 +14,18 @@ from cardledger.sources import tables as src
 
 from . import fixture
 
+PUBLISHED = set("""
+selling_countries selling_country_count top_company_by_average transactions_in_country companies_above_average
+companies_without_transactions frequent_users average_by_iban top_sales_days transactions_in_band company_volume_bands
+marketing_view card_status active_card_count transaction_products product_sales product_sales_approved company_scorecard
+namesake_companies daily_approved_revenue user_activity_summary latest_per_card unused_cards user_card_mismatch
+transactions_with_product unknown_product_references invalid_coordinates country_spelling_variants transaction_id_conflicts
+primary_key_violations foreign_key_violations length_violations approx_distinct_users_per_company
+approx_amount_quantiles_per_company approx_top_products approx_daily_active_cards monthly_country_revenue
+decline_reason_breakdown company_revenue_trend card_expiry_report card_iban_groups card_iban_lookup
+company_lookup_ignore_case decline_risk_model company_segments
+""".split())
+
 
 def test_snapshot_is_frozen_and_name_is_not_reused(spark):
     folder = new_run_dir(spark, "snapshot_test")
@@ -36,7 +48,7 @@ def test_publish_writes_every_analysis(spark, sf0001):
         products=src.products(spark, sf0001),
     )
     summary = workload.publish_analysis_outputs(spark, star, new_run_dir(spark, "publish_test")).collect()
-    assert {r.name for r in summary} == set(workload.every_analysis(star))
+    assert {r.name for r in summary} == PUBLISHED
     assert next(r for r in summary if r.name == "selling_country_count").rows == 1
 
 
@@ -63,4 +75,5 @@ def test_full_workload_applies_the_deletion_between_groups(spark, sf0001):
     assert summary["cards_without_pan"].rows == src.credit_cards(spark, sf0001).count()
     assert "pan" not in spark.read.parquet(summary["cards_without_pan"].output).columns
     steps = [r.name for r in sorted(summary.values(), key=lambda r: r.step)]
+    assert steps.index("cards_without_pan") < steps.index("average_by_iban") < steps.index("transactions_after_deletion")
     assert steps.index("company_volume_bands") < steps.index("transactions_after_deletion") < steps.index("marketing_view")
