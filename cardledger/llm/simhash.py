@@ -31,6 +31,8 @@ from cardledger.session import new_run_dir
 
 #: Points in a leaf, which are compared one by one.
 LEAF = 64
+#: Sampled points that a shard needs at least, so that its boundary is worth fitting.
+PER_SHARD = 8
 #: Seed of the shingles' XXH64 hashes.
 SEED = 42
 
@@ -175,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
     points = write_table(marked.where("doc_id IS NOT NULL").groupBy("point").agg(F.min("doc_id").alias("node")), new_run_dir(spark, "points"))
     shards = max(1, -(-points.count() // shard))
     taken = points.select("point").orderBy(F.xxhash64("point")).limit(sample).toPandas()["point"].to_numpy(np.int64)
-    tree = top_of_tree(taken.view(np.uint64), min(shards, sample // LEAF))
+    tree = top_of_tree(taken.view(np.uint64), min(shards, sample // PER_SHARD))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
