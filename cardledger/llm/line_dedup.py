@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame, length: int = 3) -> DataFrame:
     places = write_table(later.groupBy("doc_id", "text_hash").agg(F.collect_list("place").alias("places")), new_run_dir(spark, "places"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, lambda batch: pc.struct_field(batch.column("row"), "text").cast(pa.string())):
             row = batch.column("row")
             fields = {row.type.field(i).name: column for i, column in enumerate(row.flatten())}
             fields["text"] = _cut(fields["text"].cast(pa.string()), batch.column("places"), length)

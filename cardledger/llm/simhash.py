@@ -48,12 +48,12 @@ def fingerprint(text: bytes, shingle: int) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    shingles = [b" ".join(words[i : i + shingle]) for i in range(max(1, len(words) - shingle + 1))]
+    shingles = max(1, len(words) - shingle + 1)
     ones = np.zeros(64, np.int64)
-    for at in range(0, len(shingles), 1 << 16):
-        hashes = np.array([xxhash.xxh64_intdigest(s, SEED) for s in shingles[at : at + (1 << 16)]], "<u8")
+    for at in range(0, shingles, 1 << 16):
+        hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[i : i + shingle]), SEED) for i in range(at, min(at + (1 << 16), shingles))], "<u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(shingles), bitorder="little").view("<u8")[0])
+    return int(np.packbits(2 * ones > shingles, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:

@@ -10,7 +10,7 @@ with a chance of about 2**-64 for each pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +20,10 @@ import xxhash
 
 WHITESPACE = b" \t\n\v\f\r"
 #: Bytes hashed at a time, which bounds the working arrays; longer words are hashed one by one.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 
 #: Bytes of text handled at a time.
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITESPACE)] = True
@@ -66,10 +66,10 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes of text each."""
+def slices(batches: Iterator[pa.RecordBatch], texts: Callable[[pa.RecordBatch], pa.Array] = lambda batch: batch.column("text")) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about a megabyte of ``texts`` each, or one longer text."""
     for batch in batches:
-        sizes, at = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)), 0
+        sizes, at = np.cumsum(pc.fill_null(pc.binary_length(texts(batch)), 0).to_numpy(zero_copy_only=False)), 0
         while at < len(batch):
             to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE, "right")))
             yield batch.slice(at, to - at)
