@@ -50,24 +50,21 @@ def count_in_chunks(text: str, encode: Callable[[str], Tokens], chunk: int = CHU
         starts, ends, ids = encode(text[begin:end])
         return [s + begin for s in starts], [e + begin for e in ends], ids
 
-    total, counted_to = 0, 0
-    begin, end = 0, min(chunk, len(text))
-    left = encoded(begin, end)
+    total, counted_to, width = 0, 0, overlap
+    end = min(chunk, len(text))
+    left = encoded(0, end)
     while end < len(text):
-        width = overlap
-        while True:
-            next_begin = max(end - width, counted_to)
-            next_end = min(next_begin + width + chunk, len(text))
-            right = encoded(next_begin, next_end)
-            at = _splice(text, left, right, next_begin, end)
-            if at is not None:
-                total += bisect_left(left[0], at) - bisect_left(left[0], counted_to)
-                counted_to, left, end = at, right, next_end
-                break
-            if next_begin == counted_to:  # no boundary at all in this chunk: the next one starts where it did
-                left, end = right, next_end
-                break
-            width *= 4
+        begin = max(end - width, counted_to)
+        next_end = min(begin + width + chunk, len(text))
+        right = encoded(begin, next_end)
+        at = _splice(text, left, right, begin, end)
+        if at is not None:
+            total += bisect_left(left[0], at) - bisect_left(left[0], counted_to)
+            counted_to, left, end, width = at, right, next_end, overlap
+            continue
+        if begin == counted_to:  # no boundary in all of the left chunk: the longer right one replaces it
+            left, end = right, next_end
+        width *= 4
     return total + len(left[0]) - bisect_left(left[0], counted_to)
 
 
