@@ -117,11 +117,14 @@ def latest_per_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.latest_per_card(src.transactions(spark, tables_dir))
 
 
-def card_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the status as the new table ``credit_card_status`` of a fresh namespace."""
+def card_status(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Writes the status as the new table ``credit_card_status`` of ``namespace``, by default a fresh one.
+
+    Later jobs find the table by that name.  If the namespace has such a table already, the job fails.
+    """
     status = cards.card_status(src.transactions(spark, tables_dir))
     run_dir = session.new_run_dir(spark, "card_status")
-    namespace = sinks.create_namespace(spark, run_dir, "sales")
+    namespace = namespace or sinks.create_namespace(spark, run_dir, "sales")
     return sinks.materialize_table(status, f"{namespace}.credit_card_status", f"{run_dir}/credit_card_status")
 
 
@@ -147,11 +150,14 @@ def card_iban_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- products --------------------------------------------------------------------
 
-def transaction_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the bridge as the new table ``transaction_products`` of a fresh namespace."""
+def transaction_products(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Writes the bridge as the new table ``transaction_products`` of ``namespace``, by default a fresh one.
+
+    Later jobs find the table by that name.  If the namespace has such a table already, the job fails.
+    """
     bridge = products.transaction_products(src.transactions(spark, tables_dir), src.products(spark, tables_dir))
     run_dir = session.new_run_dir(spark, "transaction_products")
-    namespace = sinks.create_namespace(spark, run_dir, "sales")
+    namespace = namespace or sinks.create_namespace(spark, run_dir, "sales")
     return sinks.materialize_table(bridge, f"{namespace}.transaction_products", f"{run_dir}/transaction_products")
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cardledger import jobs
 from cardledger.operators import sinks
 from cardledger.plans import products, workload
 from cardledger.plans.integrity import StarTables
@@ -39,6 +41,14 @@ def test_snapshot_is_frozen_and_name_is_not_reused(spark):
     assert sorted(tuple(r) for r in spark.table(f"{namespace}.transaction_products").collect()) == before
 
 
+def test_saved_tables_are_found_by_name(spark, sf0001):
+    namespace = sinks.create_namespace(spark, new_run_dir(spark, "named_tables"), "named")
+    saved = jobs.card_status(spark, sf0001, namespace)
+    assert spark.table(f"{namespace}.credit_card_status").count() == saved.count() > 0
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_ALREADY_EXISTS"):
+        jobs.card_status(spark, sf0001, namespace)
+
+
 def test_publish_writes_every_analysis(spark, sf0001):
     star = StarTables(
         users=src.users(spark, sf0001),
