@@ -71,9 +71,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in each document, by pattern and by models trained on all documents."""
+    """Secrets in each document, by pattern and by how long strings are spelled."""
     documents = _table(spark, tables_dir, "documents")
-    found = secrets.find_secrets(documents, secrets.train(secrets.labelled_samples(documents)))
+    found = secrets.find_secrets(documents, secrets.spelling_model(spark))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", _sha256("base").alias("base_sha256"), "spans")
 
 

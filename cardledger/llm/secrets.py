@@ -5,7 +5,8 @@ Three patterns find credentials by their form: values assigned to names such as
 judged by how they are spelled.  Two Markov models hold how often one character
 follows another, one in random strings and one in ordinary identifiers.  A string is
 reported if the first model explains it better by a clear margin.  Both are trained
-from labelled samples.
+from labelled samples kept apart from the texts, so what a text holds never depends on
+the others and a key is found however often it occurs.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.llm.spellings import ordinary_strings, random_strings
+
 #: Kinds in the order in which spans that start together are listed.  Each has a
 #: pattern, the group that holds the value, and the value's least length.
 PATTERNS = {
@@ -89,12 +92,18 @@ def _with_base(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("_strings", apart)
 
 
-def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``value`` and ``secret``: what the patterns find in ``docs`` as secrets, all other long strings as ordinary."""
-    found = _with_base(docs.select("text"), F.col("text"))
-    value = F.transform("_base", lambda s: F.regexp_extract(s["value"], r"[^:='\"\x20]+$", 0))
-    pairs = F.concat(F.transform(value, lambda v: F.struct(v.alias("value"), F.lit(True).alias("secret"))), F.transform("_strings", lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret"))))
-    return found.select(F.explode(pairs).alias("pair")).select("pair.*")
+def labelled_samples(spark: SparkSession) -> DataFrame:
+    """``value`` and ``secret``: random strings as secrets and ordinary ones, none from the texts to be searched."""
+
+    def labelled(values: list[str], secret: bool) -> DataFrame:
+        return spark.range(1).select(F.explode(F.split(F.lit(" ".join(values)), " ")).alias("value"), F.lit(secret).alias("secret"))
+
+    return labelled(random_strings(), True).unionAll(labelled(ordinary_strings(), False))
+
+
+def spelling_model(spark: SparkSession) -> list[float]:
+    """The model trained on ``labelled_samples``, whose random strings cover all alphabets of keys."""
+    return train(labelled_samples(spark), even=0.0)
 
 
 def _codes(value: Column) -> Column:
@@ -110,7 +119,7 @@ def train(samples: DataFrame, even: float = 0.5) -> list[float]:
     all others.  Only its counts, twice as many at most, reach the Spark driver.
 
     What followed a character rarely or never is estimated from how often it occurs at all.
-    The known secrets are of few forms, but in a random string any character may follow.
+    Known secrets may be of few forms, but in a random string any character may follow.
     That model therefore gives the share ``even`` of its probability evenly to all.
     """
     codes = samples.where("value IS NOT NULL AND secret IS NOT NULL").select("secret", _codes(F.col("value")).alias("codes"))
@@ -154,7 +163,7 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = 10.0) -> D
 
     Returns one row per input row: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
     finds of each pattern; ``base``, their spans; and ``spans``, those and the strings that
-    ``model`` (see ``train``) explains better as random by more than ``margin``.  Spans are
+    ``model`` (see ``spelling_model``) explains better as random by more than ``margin``.  Spans are
     listed as ``kind:start:end`` in characters, the end exclusive.
 
     Null and empty texts have none.  Repeated rows and null ids are returned as they are.

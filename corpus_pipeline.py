@@ -55,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document, with a mark in place of each secret."""
-    return _recounted(secrets.redact_secrets(docs, secrets.train(secrets.labelled_samples(docs))))
+    return _recounted(secrets.redact_secrets(docs, secrets.spelling_model(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
