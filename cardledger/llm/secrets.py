@@ -34,6 +34,10 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STRING = r"[A-Za-z0-9+/_=-]{%d,}"
 LEAST_LENGTH = 20
 
+#: Least log likelihood ratio of a string that counts as random.  At 5, ``spelling_model`` misses about one in
+#: 140 random strings of 20 lower-case letters, the hardest kind, and fewer of longer ones or larger alphabets.
+MARGIN = 5.0
+
 #: Items summed at a time, so that running totals of long arrays take linear time.
 BLOCK = 512
 
@@ -148,7 +152,7 @@ def _with_spans(docs: DataFrame, text: Column, model: list[float], margin: float
     """Add ``_base`` and ``_spans`` (those and the strings that look random), sorted."""
     table = F.split(F.lit(" ".join(f"{x:.4f}" for x in model)), " ").cast("array<double>")
     docs = _with_base(docs, text)
-    random = F.filter("_strings", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & (_log_ratio(s["value"], table) > margin))
+    random = F.filter("_strings", lambda s: _log_ratio(s["value"], table) > margin)
     return docs.withColumns({"_base": F.sort_array("_base"), "_spans": F.sort_array(F.concat("_base", random))})
 
 
@@ -158,7 +162,7 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def find_secrets(docs: DataFrame, model: list[float], margin: float = 10.0) -> DataFrame:
+def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) -> DataFrame:
     """Find the secrets of every text.
 
     Returns one row per input row: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
@@ -175,7 +179,7 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = 10.0) -> D
     return found.select("doc_id", *counts, listed(F.col("_base")).alias("base"), listed(F.col("_spans")).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, model: list[float], margin: float = 10.0, mark: str = "[SECRET]") -> DataFrame:
+def redact_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN, mark: str = "[SECRET]") -> DataFrame:
     """The rows and columns of ``docs`` with ``mark`` in place of each secret; other texts stay as they are."""
     found = _with_spans(docs.select(F.struct(*docs.columns).alias("_row")), F.col("_row.text"), model, margin)
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
