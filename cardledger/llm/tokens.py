@@ -44,6 +44,9 @@ LOCAL_NORMALIZERS = (
 
 #: Marks that begin a new match after a letter in ``WORD_SPLITTERS``.
 MARKS = ".,;:!?"
+#: ASCII and Latin letters that stay letters in ``LOCAL_NORMALIZERS``.  The capital İ does not: its
+#: lower-case form ends in a combining dot, which begins a match that goes on with the mark.
+LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalpha() and c.lower().isalpha())
 
 _SPACE_INSIDE_SPACES = re.compile(r"\s \s")
 _SPACE_BESIDE_CHARACTER = re.compile(r"(?<=\S) | (?=\S)")
@@ -101,7 +104,7 @@ class TextEncoder:
     def _encode_after_space(self, words: list[str]) -> list[bytes]:
         """Encode each word behind a space; one that ends in a mark is put together from the bare word and the mark."""
         known = self.after_space.known
-        bare = [w[:-1] if w[-1:] in self.marks and w[-2:-1].isalpha() and w[-2] < "\u0250" else w for w in words]
+        bare = [w[:-1] if w[-1:] in self.marks and w[-2:-1] in LETTERS else w for w in words]
         missing = list(set(bare).difference(known))
         known.update(zip(missing, self.encode([" " + w for w in missing]), strict=True))
         return [known[b] if len(b) == len(w) else known[b] + self.marks[w[-1]] for b, w in zip(bare, words, strict=True)]
