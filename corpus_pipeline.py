@@ -43,13 +43,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each near-duplicate group.
 
-    Of rows that repeat an id one stays.  Rows without id all stay.
+    Rows that repeat an id are told apart by their texts, each in its own group.  Rows without id all stay.
     """
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"), shingle=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    rows = docs.where("doc_id IS NOT NULL").select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_first"))
-    nth = F.row_number().over(Window.partitionBy("_first").orderBy("_row.text"))
-    kept = rows.join(first.hint("merge"), "_first", "left_semi").withColumn("_nth", nth).where("_nth = 1").select("_row.*")
+    row_key = F.xxhash64("doc_id", "text")
+    with_id = docs.where("doc_id IS NOT NULL")
+    groups = simhash.near_duplicate_groups(with_id.select(row_key.alias("doc_id"), "text"), shingle=3, max_bits=2)
+    groups = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("_group"))
+    ids = with_id.select(row_key.alias("_key"), "doc_id").groupBy("_key").agg(F.min("doc_id").alias("_id"))
+    first = groups.join(ids.hint("merge"), "_key").groupBy("_group").agg(F.min(F.struct("_id", "_key")).alias("_first")).select("_first._key")
+    rows = with_id.select(F.struct(*docs.columns).alias("_row"), row_key.alias("_key"))
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_row.text"))
+    kept = rows.join(first.hint("merge"), "_key", "left_semi").withColumn("_nth", nth).where("_nth = 1").select("_row.*")
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
