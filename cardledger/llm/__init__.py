@@ -13,6 +13,9 @@ libraries work on one bounded batch or block of documents at a time.
 * ``toxicity`` - a subword classifier of toxic texts
 * ``piece_codec``, ``token_counts``, ``packing`` - tokenizer round trips, token
   counts and packing into training sequences
+* ``fill_in_middle`` - rearranges texts for training on missing middles
+* ``html_text`` - the main text of web pages
+* ``importance`` - draws the documents most like a target collection
 * ``nearest`` - approximate nearest neighbours of vectors
 * ``queries`` - each operator with its production parameters, over the tables of a folder
 """

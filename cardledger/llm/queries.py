@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import line_dedup, nearest, packing, piece_codec, quality_rules, secrets, simhash, substring_dedup, token_counts, toxicity
+from cardledger.llm import fill_in_middle, html_text, importance, line_dedup, nearest, packing, piece_codec, quality_rules, secrets, simhash, substring_dedup, token_counts, toxicity
 from cardledger.llm.tokens import tokenizer_file
 
 
@@ -80,3 +80,20 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents cut and packed into training sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0, size=2048)
+
+
+def texts_with_missing_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents rearranged for training on missing middles, and the texts rebuilt from that."""
+    done = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"), _sha256(rebuilt).alias("restored_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts."""
+    return importance.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
