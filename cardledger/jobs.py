@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardledger import session
 from cardledger.operators import corrections, sinks
-from cardledger.plans import approx, cards, companies, integrity, models, products, quality, sales, star_schema, workload
+from cardledger.plans import approx, cards, companies, fraud, integrity, models, products, quality, sales, star_schema, workload
 from cardledger.plans.integrity import StarTables
 from cardledger.sources import tables as src
 
@@ -148,6 +148,10 @@ def card_iban_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.card_iban_groups(src.credit_cards(spark, tables_dir))
 
 
+def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.impossible_travel(src.transactions(spark, tables_dir))
+
+
 # --- products --------------------------------------------------------------------
 
 def transaction_products(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
@@ -271,15 +275,21 @@ def quarantine_bad_transactions(spark: SparkSession, tables_dir: str) -> DataFra
     star = star_tables(spark, tables_dir)
     verdicts = integrity.quarantine_bad_transactions(star.transactions, star.companies, star.credit_cards, star.users)
     location = session.new_run_dir(spark, "quarantine")
-    verdicts = verdicts.persist()
+    verdicts = sinks.write_table(verdicts, f"{location}/verdicts")
     passing = sinks.write_table(verdicts.where(~F.col("quarantined")).select(star.transactions.columns), f"{location}/transactions")
     held = sinks.write_table(verdicts.where("quarantined").drop("quarantined"), f"{location}/quarantined")
-    verdicts.unpersist()
     keys = ["id", "card_id", "business_id", "user_id"]
     passed = passing.select(*keys, F.array().cast("array<string>").alias("reasons"), F.lit(False).alias("quarantined"))
     return passed.unionByName(held.select(*keys, "reasons", F.lit(True).alias("quarantined")))
 
 
+def load_valid_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all rows that break no rule into five tables; returns the refused keys with their reasons."""
+    star = star_tables(spark, tables_dir)
+    location = session.new_run_dir(spark, "valid_star_schema")
+    return star_schema.load_valid_rows(vars(star), f"{location}/tables", f"{location}/refused")
+
+
 def add_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adds the typed cards dimension; returns the violations, writing the table only if none."""
     return star_schema.add_card_dimension(

@@ -46,38 +46,50 @@ def primary_key_violations(tables: Mapping[str, tuple[DataFrame, str]]) -> DataF
     return union_all(parts)
 
 
-def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Distinct non-NULL values of ``child.column`` that name no ``parent.parent_key``.
+def orphan_references(child: DataFrame, references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``column`` and ``value`` (as text) of all non-NULL references in ``child`` that name no parent.
 
-    The child is first reduced to its distinct reference values (partial
-    aggregation per task, so a value held by a third of the rows is one row per
-    task), and only those meet the parent keys.  The result is written below the
-    shared folder: the next join reads both sides straight from a shuffle or a
+    ``references`` maps a column of ``child`` to its parent and the parent's key.  One job reads
+    the child once and reduces it to its distinct reference values (partial aggregation
+    per task, so a value held by a third of the rows is one row per task), and only those
+    meet the parent keys.  The result is written below the shared folder: later joins read a
     small table, so Spark can split a value that many rows hold.
     """
-    values = child.select(column).where(F.col(column).isNotNull()).distinct()
-    orphans = values.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+    named = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in references]
+    values = child.select(F.explode(F.array(*named)).alias("named")).select("named.*").where("value IS NOT NULL").distinct()
+    parents = union_all([
+        parent.select(F.lit(c).alias("column"), F.col(key).cast("string").alias("value")) for c, (parent, key) in references.items()
+    ])
+    orphans = values.join(parents, ["column", "value"], "left_anti")
     return write_table(orphans, new_run_dir(child.sparkSession, "orphans"))
 
 
+def orphans_of(orphans: DataFrame, child: DataFrame, column: str) -> DataFrame:
+    """The ``orphan_references`` of one column, under its own name and type."""
+    return orphans.where(F.col("column") == column).select(F.col("value").cast(child.schema[column].dataType).alias(column))
+
+
 def foreign_key_violations(links: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
     """Distinct child rows whose non-NULL reference names no parent key.
 
     ``links`` holds (child table name, child, reference column, parent, parent
     key).  The child's first column identifies the row.
     """
-    parts = []
+    children: dict[str, tuple[DataFrame, dict[str, tuple[DataFrame, str]]]] = {}
     for child_name, child, column, parent, parent_key in links:
-        row_key = child.columns[0]
-        orphans = child.join(orphan_values(child, column, parent, parent_key), column, "left_semi")
-        parts.append(
-            orphans.select(
-                F.lit(child_name).alias("child_table"),
-                F.col(row_key).cast("string").alias("child_key"),
-                F.lit(column).alias("fk_column"),
-                F.col(column).cast("string").alias("fk_value"),
+        children.setdefault(child_name, (child, {}))[1][column] = (parent, parent_key)
+    parts = []
+    for child_name, (child, references) in children.items():
+        row_key, orphans = child.columns[0], orphan_references(child, references)
+        for column in references:
+            parts.append(
+                child.join(orphans_of(orphans, child, column), column, "left_semi").select(
+                    F.lit(child_name).alias("child_table"),
+                    F.col(row_key).cast("string").alias("child_key"),
+                    F.lit(column).alias("fk_column"),
+                    F.col(column).cast("string").alias("fk_value"),
+                )
             )
-        )
     return union_all(parts).distinct()
 
 
@@ -130,17 +142,19 @@ def length_violations(tables: Mapping[str, tuple[DataFrame, T.StructType]]) -> D
     )
 
 
-def flag_unknown(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``column`` is non-NULL and names no key of ``parent_keys``.
+def flag_unknown(df: DataFrame, references: Mapping[str, tuple[DataFrame, str]], flags: Mapping[str, str]) -> DataFrame:
+    """Add a boolean for each reference: its column is non-NULL and names no parent key.
 
-    Only the distinct orphan values are joined back, so the row count of
-    ``df`` is preserved and the large side is never shuffled on a skewed key
-    when the orphan set is small enough to broadcast.
+    ``flags`` names the boolean of each column.  Only the distinct orphan values are joined
+    back, so the row count of ``df`` is preserved and the large side is never shuffled on a
+    skewed key when the orphan set is small enough to broadcast.
     """
-    marker = f"__orphan_{flag}"
-    orphans = orphan_values(df, column, parent_keys, parent_keys.columns[0]).withColumn(marker, F.lit(True))
-    joined = df.join(orphans, column, "left")
-    return joined.select(*df.columns, F.coalesce(F.col(marker), F.lit(False)).alias(flag))
+    orphans, columns = orphan_references(df, references), df.columns
+    for column in references:
+        marked = orphans_of(orphans, df, column).withColumn("__orphan", F.lit(True))
+        found = F.coalesce(F.col("__orphan"), F.lit(False)).alias(flags[column])
+        df, columns = df.join(marked, column, "left").select(*columns, found), [*columns, flags[column]]
+    return df
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -113,10 +113,6 @@ LENGTH_VIOLATIONS_SQL = (
 )
 
 
-def _user_ids(users: DataFrame) -> DataFrame:
-    return users.select("id")
-
-
 # Labels of the rules a payment row can break, in sorted order.
 QUARANTINE_REASONS = ("duplicate_id", "too_long", "unknown_card", "unknown_company", "unknown_user")
 
@@ -134,9 +130,11 @@ def quarantine_bad_transactions(
         "id", F.lit(True).alias("__repeated")
     )
     flagged = txns.join(repeated, "id", "left").select(*columns, F.coalesce("__repeated", F.lit(False)).alias("dup"))
-    flagged = integrity.flag_unknown(flagged, "business_id", companies.select("company_id"), "unknown_company")
-    flagged = integrity.flag_unknown(flagged, "card_id", cards.select("id"), "unknown_card")
-    flagged = integrity.flag_unknown(flagged, "user_id", _user_ids(users), "unknown_user")
+    flagged = integrity.flag_unknown(
+        flagged,
+        {"business_id": (companies, "company_id"), "card_id": (cards, "id"), "user_id": (users, "id")},
+        {"business_id": "unknown_company", "card_id": "unknown_card", "user_id": "unknown_user"},
+    )
     flagged = flagged.withColumn("too_long", integrity.is_too_long(schemas.TRANSACTIONS, columns))
     labels = [
         F.when(F.col("dup"), F.lit("duplicate_id")),
@@ -186,20 +184,17 @@ def batch_violations(
     existing_ids = batch.select("id").join(existing.select("id"), "id", "left_semi").select(
         F.lit("existing_id").alias("rule"), "id"
     )
-    orphans = [
-        integrity.foreign_key_violations([("batch", batch, column, parent, key)]).select(
-            F.lit(rule).alias("rule"), F.col("child_key").alias("id")
-        )
-        for rule, column, parent, key in (
-            ("unknown_company", "business_id", companies, "company_id"),
-            ("unknown_card", "card_id", cards, "id"),
-            ("unknown_user", "user_id", users, "id"),
-        )
-    ]
+    unknown = integrity.foreign_key_violations([
+        ("batch", batch, "business_id", companies, "company_id"),
+        ("batch", batch, "card_id", cards, "id"),
+        ("batch", batch, "user_id", users, "id"),
+    ])
+    rule = F.when(F.col("fk_column") == "business_id", "unknown_company").when(F.col("fk_column") == "card_id", "unknown_card")
+    orphans = unknown.select(rule.otherwise("unknown_user").alias("rule"), F.col("child_key").alias("id"))
     too_long = batch.where(integrity.is_too_long(schemas.TRANSACTIONS, batch.columns)).select(
         F.lit("too_long").alias("rule"), "id"
     )
-    return integrity.union_all([repeated, existing_ids, *orphans, too_long]).distinct()
+    return integrity.union_all([repeated, existing_ids, orphans, too_long]).distinct()
 
 
 def card_dimension_violations(cards: DataFrame, txns: DataFrame) -> DataFrame:

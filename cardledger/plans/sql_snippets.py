@@ -16,3 +16,9 @@ def mean_to_cents_sql(amount: str) -> str:
 def tokens_sql(product_ids: str) -> str:
     """Tokens of a product list: spaces removed, split on commas, empties dropped."""
     return f"list_filter(string_split(replace({product_ids}, ' ', ''), ','), lambda x: x <> '')"
+
+
+def valid_coordinate_sql(text: str, limit: int) -> str:
+    """True if ``text``, without spaces around it, is a plain decimal number from ``-limit`` to ``limit``."""
+    number = f"regexp_full_match(trim({text}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"
+    return f"coalesce({number} AND abs(TRY_CAST(trim({text}) AS DECIMAL(38,10))) <= {limit}, FALSE)"

@@ -4,7 +4,8 @@ Loading follows the order parents first: users (both files), companies,
 cards, transactions, products.  Every file is parsed completely into a staging
 folder first; the rules are then checked on the staged tables, and the final
 tables are written only when every table passes, so a refused load leaves the
-existing tables as they were.
+existing tables as they were.  ``load_valid_rows`` loads dirty sources instead: it keeps
+what can stand and sets the rest aside.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import types as T
 
 from cardledger import schemas
 from cardledger.operators import corrections, integrity
+from cardledger.operators.sinks import write_table
 from cardledger.plans.integrity import batch_violations, card_dimension_violations
+from cardledger.session import new_run_dir
 from cardledger.sources import delimited
 
 # Field separator of each source file; the transactions file uses ';' because
@@ -37,6 +40,11 @@ SUMMARY = T.StructType([
 ])
 
 
+def _references(name: str, tables: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, str]]:
+    """The references of a table: its column, and the parent among ``tables`` with its key."""
+    return {ref.column: (tables[ref.parent], ref.key) for ref in schemas.REFERENCES if ref.child == name}
+
+
 def _rule_counts(name: str, table: DataFrame, staged: Mapping[str, DataFrame]) -> DataFrame:
     """One row: rows read and rows breaking the key, reference and length rules."""
     key = schemas.PRIMARY_KEYS[name]
@@ -47,15 +55,12 @@ def _rule_counts(name: str, table: DataFrame, staged: Mapping[str, DataFrame]) -
     flagged = table.join(repeated, key, "left").select(
         *columns, (F.col(key).isNull() | F.col("__repeated").isNotNull()).alias("key_bad")
     )
-    reference_flags = []
-    for ref in schemas.REFERENCES:
-        if ref.child == name:
-            flag = f"unknown_{ref.column}"
-            flagged = integrity.flag_unknown(flagged, ref.column, staged[ref.parent].select(ref.key), flag)
-            reference_flags.append(F.col(flag))
+    references = _references(name, staged)
+    flags = {column: f"unknown_{column}" for column in references}
+    flagged = integrity.flag_unknown(flagged, references, flags) if references else flagged
     reference_bad = F.lit(False)
-    for flag in reference_flags:
-        reference_bad = reference_bad | flag
+    for flag in flags.values():
+        reference_bad = reference_bad | F.col(flag)
     length_bad = integrity.is_too_long(schemas.STAR_TABLES[name], columns)
     return flagged.agg(
         F.lit(name).alias("table_name"),
@@ -97,6 +102,86 @@ def build_star_schema(
     return spark.createDataFrame([{**c, "loaded": loaded} for c in counts], SUMMARY)
 
 
+def _refused_keys(name: str, table: DataFrame, versions: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """``row_key`` and sorted ``reasons`` of the keys that can't be loaded.
+
+    ``versions`` has the distinct rows of repeated keys, and ``loaded`` the parents already loaded.
+    """
+    key, references = F.col(schemas.PRIMARY_KEYS[name]).alias("row_key"), _references(name, loaded)
+    flags = {column: f"__unknown_{column}" for column in references}
+    rows = integrity.flag_unknown(table, references, flags) if references else table
+    labels = F.array(
+        F.when(F.col(schemas.PRIMARY_KEYS[name]).isNull(), "missing_key"),
+        F.when(integrity.is_too_long(schemas.STAR_TABLES[name], table.columns), "too_long"),
+        *(F.when(F.col(flag), "missing_parent") for flag in flags.values()),
+    )
+    broken = rows.select(key, F.explode(F.array_compact(labels)).alias("reason"))
+    conflicting = versions.groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
+    found = broken.unionByName(conflicting.select("row_key", F.lit("conflicting_rows").alias("reason")))
+    return found.groupBy("row_key").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+
+
+def load_valid_rows(tables: Mapping[str, DataFrame], tables_dir: str, refused_dir: str) -> DataFrame:
+    """Load every row of dirty sources that can stand in a schema without violations.
+
+    ``tables`` maps each target table to its source rows.  Equal rows collapse to one.  A key is
+    refused, with all its rows, for these reasons: ``conflicting_rows`` (it still has several
+    rows), ``too_long`` (a text exceeds its declared length), ``missing_parent`` (a reference names no
+    loaded row) and ``missing_key`` (it is NULL).  Parents are loaded first, so a refused company
+    takes its payments with it.
+
+    The loaded tables go to ``<tables_dir>/<name>``, and the refused rows with their reasons to
+    ``<refused_dir>/<name>``.  Returns one row per refused key: ``table_name``, ``row_key``, ``reasons``.
+
+    Only rows of repeated keys are compared with each other, and rows are dropped by the keys that
+    are refused or repeated.  As long as those are few, the fact table is never shuffled.
+    """
+    loaded: dict[str, DataFrame] = {}
+    report = []
+    for name in LOAD_ORDER:
+        table, key = tables[name], schemas.PRIMARY_KEYS[name]
+        work_dir = new_run_dir(table.sparkSession, f"load_{name}")
+        counts = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+        repeated = write_table(counts.where("__rows > 1").select(key), f"{work_dir}/repeated")
+        versions = write_table(table.join(repeated, key, "left_semi").select(table.columns).distinct(), f"{work_dir}/versions")
+        refused = write_table(_refused_keys(name, table, versions, loaded), f"{work_dir}/refused")
+        refused_keys = refused.select(F.col("row_key").alias(key))
+        single = table.where(F.col(key).isNotNull()).join(refused_keys.unionByName(repeated).distinct(), key, "left_anti")
+        collapsed = versions.join(refused_keys, key, "left_anti")
+        loaded[name] = write_table(single.select(table.columns).unionByName(collapsed.select(table.columns)), f"{tables_dir}/{name}")
+        held = table.join(refused, F.col(key).eqNullSafe(F.col("row_key"))).select(*table.columns, "reasons")
+        write_table(held, f"{refused_dir}/{name}")
+        report.append(refused.select(F.lit(name).alias("table_name"), F.col("row_key").cast("string"), "reasons"))
+    return integrity.union_all(report)
+
+
+def _load_valid_rows_sql() -> str:
+    """The refused keys, table by table in load order, as common table expressions."""
+    sources = {"users": "(SELECT * FROM users_america UNION ALL SELECT * FROM users_europe)", "transactions": "card_txns"}
+    steps, report = [], []
+    for name in LOAD_ORDER:
+        key = schemas.PRIMARY_KEYS[name]
+        too_long = " OR ".join(f"length({c}) > {n}" for c, n in schemas.declared_lengths(schemas.STAR_TABLES[name]).items())
+        broken = [f"SELECT {key}, 'too_long' FROM {name}_rows WHERE {too_long}"]
+        broken += [
+            f"SELECT {key}, 'missing_parent' FROM {name}_rows WHERE {ref.column} NOT IN (SELECT {ref.key} FROM {ref.parent}_loaded)"
+            for ref in schemas.REFERENCES
+            if ref.child == name
+        ]
+        steps += [
+            f"{name}_rows AS (SELECT DISTINCT * FROM {sources.get(name, name)})",
+            f"{name}_refused AS (SELECT row_key, list_sort(list(DISTINCT reason)) AS reasons FROM ("
+            f"SELECT {key} AS row_key, 'conflicting_rows' AS reason FROM {name}_rows GROUP BY {key} HAVING COUNT(*) > 1 "
+            f"UNION ALL {' UNION ALL '.join(broken)}) GROUP BY row_key)",
+            f"{name}_loaded AS (SELECT {key} FROM {name}_rows WHERE {key} NOT IN (SELECT row_key FROM {name}_refused))",
+        ]
+        report.append(f"SELECT '{name}' AS table_name, CAST(row_key AS VARCHAR) AS row_key, reasons FROM {name}_refused")
+    return "WITH " + ",\n".join(steps) + "\n" + "\nUNION ALL ".join(report)
+
+
+LOAD_VALID_ROWS_SQL = _load_valid_rows_sql()
+
+
 def add_card_dimension(spark: SparkSession, card_rows: DataFrame, txns: DataFrame, table_path: str) -> DataFrame:
     """Create the typed, empty cards table, append the rows, check, write only if clean.
 

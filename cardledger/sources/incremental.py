@@ -62,12 +62,14 @@ def load_new_files(
     table_dir: str,
     refused_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
-    """Load every file that arrived since the last run; return the whole table."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """Load every file that arrived since the last run; return the whole table.
+
+    Spark's driver reads the layouts of ``max_files_per_trigger`` files at a time.  The
+    checkpoint carries the rest over to the next batch of the same run.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     arrivals = reader.parquet(landing_dir).select("_metadata")
     query = (
         arrivals.writeStream.foreachBatch(_loader(spark, schema, table_dir, refused_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger import schemas
@@ -13,6 +14,7 @@ from cardledger.session import new_run_dir
 from cardledger.sources import delimited
 from cardledger.sources import tables as src
 
+from . import fixture
 from .compare import same_rows
 
 
@@ -91,3 +93,47 @@ def test_quoted_separator_and_newline_free_text(spark, tmp_path):
     layout = T.StructType(schemas.CREDIT_CARDS.fields[:2])
     got = [tuple(r) for r in delimited.read_delimited(spark, str(path), layout, sep=";").collect()]
     assert got == [("x;y, z", 7)]
+
+
+def test_valid_rows_of_dirty_tables_make_an_accepted_schema(spark, odd):
+    """What is loaded from dirty tables passes the strict load, value by value."""
+    folder = new_run_dir(spark, "valid_rows")
+    sources = {"users": src.users(spark, odd), "companies": src.companies(spark, odd), "credit_cards": src.credit_cards(spark, odd)}
+    sources |= {"transactions": src.transactions(spark, odd), "products": src.products(spark, odd)}
+    refused = star_schema.load_valid_rows(sources, f"{folder}/valid", f"{folder}/refused").collect()
+    files = {name: f"{folder}/files/{name}" for name in sources}
+    for name in sources:
+        loaded = spark.read.parquet(f"{folder}/valid/{name}")
+        held = spark.read.parquet(f"{folder}/refused/{name}")
+        assert loaded.unionByName(held.drop("reasons")).distinct().exceptAll(sources[name].distinct()).count() == 0
+        assert held.count() + loaded.count() <= sources[name].count() and loaded.count() > 0
+        assert held.select(held.columns[0]).distinct().count() == len([r for r in refused if r.table_name == name])
+        delimited.write_delimited(loaded, files[name], sep=star_schema.SEPARATORS[name])
+    summary = star_schema.build_star_schema(spark, files, f"{folder}/tables", f"{folder}/staging").collect()
+    assert all(r.loaded for r in summary) and len(summary) == 5
+    for name in sources:
+        assert same_rows(spark.read.parquet(f"{folder}/tables/{name}").collect(), spark.read.parquet(f"{folder}/valid/{name}").collect())
+
+
+def test_refusals_cascade_by_key(spark):
+    """A company with too long a name takes its payments along; a card of two owners takes its own."""
+    cards = fixture.cards(spark)
+    long_name = F.when(F.col("company_id") == "b-4", F.lit("n" * 51)).otherwise(F.col("company_name"))
+    sources = {
+        "users": fixture.users(spark).unionByName(fixture.users(spark)),
+        "companies": fixture.companies(spark).withColumn("company_name", long_name),
+        "credit_cards": cards.unionByName(cards.where("id = 'c3'").withColumn("user_id", F.lit(1).cast("long"))),
+        "transactions": fixture.payments(spark).withColumn("product_ids", F.when(F.col("id") == "t7", F.lit("1," * 40)).otherwise(F.col("product_ids"))),
+        "products": fixture.products(spark),
+    }
+    folder = new_run_dir(spark, "cascade")
+    got = {tuple(map(str, r)) for r in star_schema.load_valid_rows(sources, f"{folder}/valid", f"{folder}/refused").collect()}
+    assert got == {
+        ("companies", "b-4", "['too_long']"),
+        ("credit_cards", "c3", "['conflicting_rows']"),
+        ("transactions", "t2", "['missing_parent']"),
+        ("transactions", "t3", "['missing_parent']"),
+        ("transactions", "t6", "['missing_parent']"),
+        ("transactions", "t7", "['missing_parent', 'too_long']"),
+    }
+    assert spark.read.parquet(f"{folder}/valid/users").count() == 3
