@@ -8,12 +8,14 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import session
 from cardledger.operators import corrections, sinks
-from cardledger.plans import approx, cards, companies, fraud, integrity, models, products, quality, sales, star_schema, workload
+from cardledger.plans import approx, baskets, cards, companies, customers, fraud, integrity, models, nightly, products, published, quality, sales, star_schema, workload
 from cardledger.plans.integrity import StarTables
 from cardledger.sources import tables as src
 
@@ -107,6 +109,10 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.user_activity_summary(src.transactions(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_retention(src.transactions(spark, tables_dir))
+
+
 def union_user_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.users(spark, tables_dir)
 
@@ -186,6 +192,18 @@ def unknown_product_references(spark: SparkSession, tables_dir: str) -> DataFram
     return products.unknown_product_references(src.transactions(spark, tables_dir), src.products(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(src.transactions(spark, tables_dir), src.products(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learns from the purchases before 2024, saves the model below the shared folder and lists ten products for each customer."""
+    model = baskets.train_recommender(
+        src.transactions(spark, tables_dir), src.products(spark, tables_dir), dt.date(2024, 1, 1), session.new_run_dir(spark, "recommender")
+    )
+    return baskets.recommend(model)
+
+
 # --- data quality ----------------------------------------------------------------
 
 def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,6 +278,24 @@ def apply_txn_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_table(kept, f"{run_dir}/transactions")
 
 
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brings the payments, cards and company totals up to date and returns the new scorecard.
+
+    The totals before the run are counted here; a nightly schedule passes on those of the night before.
+    """
+    txns, run_dir = src.transactions(spark, tables_dir), session.new_run_dir(spark, "nightly")
+    refreshed = nightly.refresh(
+        txns,
+        sinks.write_table(nightly.company_totals(txns), f"{run_dir}/totals_before"),
+        src.read_table(spark, tables_dir, "txn_batch"),
+        src.read_table(spark, tables_dir, "txn_deletions"),
+        src.credit_cards(spark, tables_dir),
+        src.read_table(spark, tables_dir, "card_fixes"),
+        run_dir,
+    )
+    return sinks.write_table(nightly.scorecard(src.companies(spark, tables_dir), refreshed.totals), f"{run_dir}/scorecard")
+
+
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the transactions with exact repeated deliveries collapsed."""
     return sinks.write_table(
@@ -332,6 +368,25 @@ def company_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_named_results(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publishes card statuses, the product bridge and the marketing view by name, then adds the late batch.
+
+    They go to ``namespace``, by default a fresh one.  Returns each object's rows before and after
+    the batch: the tables stay as they were, the view follows the payments.
+    """
+    location = session.new_run_dir(spark, "published")
+    namespace = namespace or sinks.create_namespace(spark, location, "sales")
+    published.publish(
+        src.transactions(spark, tables_dir), src.companies(spark, tables_dir), src.products(spark, tables_dir), namespace, location
+    )
+    sinks.write_table(cards.active_card_count(spark.table(f"{namespace}.credit_card_status")), f"{location}/active_card_count")
+    before = published.row_counts(spark, namespace)
+    published.append_payments(src.read_table(spark, tables_dir, "txn_batch"), namespace)
+    after = published.row_counts(spark, namespace)
+    rows = [(name, kind, before[name], after[name]) for name, kind in published.OBJECTS.items()]
+    return spark.createDataFrame(rows, "object_name string, kind string, rows_published long, rows_later long")
+
+
 def publish_analysis_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every analysis over the tables to its own folder; returns one row per analysis."""
     return workload.publish_analysis_outputs(spark, star_tables(spark, tables_dir), session.new_run_dir(spark, "analyses"))

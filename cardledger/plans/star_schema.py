@@ -155,6 +155,28 @@ def load_valid_rows(tables: Mapping[str, DataFrame], tables_dir: str, refused_di
     return integrity.union_all(report)
 
 
+#: Columns of the earlier payments database that have another name in the star schema, by target table.
+EARLIER_NAMES = {
+    "companies": {"id": "company_id"},
+    "credit_cards": {},
+    "transactions": {"company_id": "business_id", "credit_card_id": "card_id"},
+}
+
+
+def migrate_earlier_tables(tables: Mapping[str, DataFrame], tables_dir: str) -> dict[str, DataFrame]:
+    """Write the earlier database's companies, cards and payments in the star schema's layout.
+
+    ``tables`` maps each target table to its earlier rows.  Every row is kept.  Values take the types
+    of the target, and columns that the earlier database lacks are NULL.
+    """
+    migrated = {}
+    for name, names in EARLIER_NAMES.items():
+        rows = tables[name].withColumnsRenamed(names)
+        empty = rows.sparkSession.createDataFrame([], schemas.plain(schemas.STAR_TABLES[name]))
+        migrated[name] = write_table(corrections.insert_rows(empty, rows), f"{tables_dir}/{name}")
+    return migrated
+
+
 def _load_valid_rows_sql() -> str:
     """The refused keys, table by table in load order, as common table expressions."""
     sources = {"users": "(SELECT * FROM users_america UNION ALL SELECT * FROM users_europe)", "transactions": "card_txns"}

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cardledger import jobs
-from cardledger.plans import cards, companies, fraud, integrity, products, quality, sales, star_schema
+from cardledger.plans import baskets, cards, companies, customers, fraud, integrity, nightly, products, quality, sales, star_schema
 
 from .compare import difference, rows, same_rows
 from .conftest import duck_views
@@ -38,6 +38,9 @@ CASES = {
     "card_expiry_report": (jobs.card_expiry_report, cards.CARD_EXPIRY_REPORT_SQL),
     "impossible_travel": (jobs.impossible_travel, fraud.IMPOSSIBLE_TRAVEL_SQL),
     "load_valid_star_schema": (jobs.load_valid_star_schema, star_schema.LOAD_VALID_ROWS_SQL),
+    "nightly_refresh": (jobs.nightly_refresh, nightly.NIGHTLY_REFRESH_SQL),
+    "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     "transaction_products": (jobs.transaction_products, products.TRANSACTION_PRODUCTS_SQL),
     "product_sales_approved": (jobs.product_sales_approved, products.PRODUCT_SALES_APPROVED_SQL),
     "transactions_with_product": (jobs.transactions_with_product, products.TRANSACTIONS_WITH_PRODUCT_SQL),

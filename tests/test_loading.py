@@ -137,3 +137,18 @@ def test_refusals_cascade_by_key(spark):
         ("transactions", "t7", "['missing_parent', 'too_long']"),
     }
     assert spark.read.parquet(f"{folder}/valid/users").count() == 3
+
+
+def test_earlier_tables_take_the_new_layout(spark):
+    companies = spark.createDataFrame([("b-1", "Acme", None)], "id string, company_name string, country string")
+    cards = spark.createDataFrame([("c1", "IB1", "0123", None)], "id string, iban string, pin string, cvv string")
+    payments = [("t1", "c1", "b-1", 7), ("t1", "c1", "b-1", 7), ("t2", None, "b-9", None)]
+    payments = spark.createDataFrame(payments, "id string, credit_card_id string, company_id string, user_id long")
+    earlier = {"companies": companies, "credit_cards": cards, "transactions": payments}
+    moved = star_schema.migrate_earlier_tables(earlier, new_run_dir(spark, "earlier"))
+    for name, table in moved.items():
+        assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in schemas.STAR_TABLES[name]]
+    assert [(r.company_id, r.company_name, r.phone) for r in moved["companies"].collect()] == [("b-1", "Acme", None)]
+    assert [(r.id, r.pin, r.cvv) for r in moved["credit_cards"].collect()] == [("c1", 123, None)]
+    kept = [(r.id, r.card_id, r.business_id, r.user_id, r.amount) for r in moved["transactions"].orderBy("id").collect()]
+    assert kept == [("t1", "c1", "b-1", 7, None), ("t1", "c1", "b-1", 7, None), ("t2", None, "b-9", None, None)]
