@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.words import Words, slices, split_lines
+from cardledger.operators.columns import all_columns
 from cardledger.operators.sinks import write_table
 from cardledger.session import new_run_dir
 
@@ -88,6 +89,6 @@ def remove_repeated_lines(docs: DataFrame, length: int = 3) -> DataFrame:
             fields["text"] = _cut(fields["text"].cast(pa.string()), batch.column("places"), length)
             yield pa.record_batch(list(fields.values()), list(fields))
 
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    keyed = docs.select(F.struct(*all_columns(docs)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     # The texts are shuffled at every size, so small runs show what large ones need.
     return keyed.join(places.hint("merge"), ["doc_id", "text_hash"], "left").select("row", "places").mapInArrow(work, docs.schema)

@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.words import WHITESPACE, repeats, slices, split_lines, split_words
+from cardledger.operators.columns import all_columns
 from cardledger.operators.sinks import write_table
 from cardledger.session import new_run_dir
 
@@ -137,9 +139,14 @@ def keep_good(docs: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
     hosts = distrusted_hosts(measure(docs), max_rate)
 
+    def text(batch: pa.RecordBatch) -> pa.Array:
+        return pc.struct_field(batch.column("row"), "text").cast(pa.string())
+
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = measure_texts(batch.column("text").cast(pa.string()))
-            yield batch.filter(pa.array(~failed_base(found["n_words"], found["n_repeat_words"])))
+        for batch in slices(batches, text):
+            found = measure_texts(text(batch))
+            good = pa.array(~failed_base(found["n_words"], found["n_repeat_words"]))
+            yield pa.RecordBatch.from_struct_array(batch.column("row").filter(good))
 
-    return docs.mapInArrow(passing, docs.schema).join(hosts, "source", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*all_columns(docs)).alias("row"))
+    return rows.mapInArrow(passing, docs.schema).join(hosts, "source", "left_anti").select(all_columns(docs))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.llm.spellings import ordinary_strings, random_strings
+from cardledger.operators.columns import all_columns
 
 #: Kinds in the order in which spans that start together are listed.  Each has a
 #: pattern, the group that holds the value, and the value's least length.
@@ -38,8 +39,12 @@ LEAST_LENGTH = 20
 #: 140 random strings of 20 lower-case letters, the hardest kind, and fewer of longer ones or larger alphabets.
 MARGIN = 5.0
 
-#: Items summed at a time, so that running totals of long arrays take linear time.
-BLOCK = 512
+#: Texts are judged in parts of about this many characters, so that long ones take time in proportion to their length.
+PART = 4000
+#: A part ends where no find can go on: behind a character that no pattern knows, or a single space without ``:`` or ``=`` beside it.
+PARTS = r"""(?s).{1,%d}+.*?(?:[^A-Za-z0-9+/_.=\x20:"'-]|(?<![\x20:=])\x20(?![\x20:=])|\z)""" % PART
+
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def _sums(items: Column) -> Column:
@@ -47,53 +52,35 @@ def _sums(items: Column) -> Column:
     return F.aggregate(items, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(x + F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)))))
 
 
-def _add_spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """Add for each pattern a column ``_<kind>`` with ``start``, ``kind`` (its number), ``end`` and ``value`` of its matches in ``_text``.
-
-    Positions follow from the lengths of the matches and of the text between them.
-    Each step is a column of its own, so that Spark computes it once, and texts
-    without a match are searched only once.
-    """
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    def each(step: Callable[[str], Column]) -> dict[str, Column]:
-        return {f"_{kind}": step(kind) for kind in patterns}
 
-    def step_lengths(kind: str) -> Column:
-        between = F.slice(F.split("_text", patterns[kind], -1), 1, F.size(f"_{kind}"))
-        both = F.zip_with(between, f"_{kind}", lambda gap, match: F.length(gap) + F.length(match))
-        return F.when(F.size(f"_{kind}") > 0, both).otherwise(F.array().cast("array<int>"))
+def _matches(part: Column, kind: str, pattern: str) -> Column:
+    """``start``, ``kind`` (its number), ``end`` and ``value`` of the pattern's matches in a part.
 
-    def block_sums(kind: str) -> Column:
-        numbers = F.sequence(F.lit(0), F.floor((F.size(f"_{kind}_steps") - 1) / BLOCK).cast("int"))
-        sums = F.transform(numbers, lambda b: _sums(F.slice(f"_{kind}_steps", b * BLOCK + 1, BLOCK)))
-        return F.when(F.size(f"_{kind}_steps") > 0, sums).otherwise(F.array().cast("array<array<int>>"))
+    Positions follow from the lengths of the matches and of the text between them.
+    """
 
-    def spans(kind: str) -> Column:
-        totals = _sums(F.transform(f"_{kind}_sums", lambda b: F.element_at(b, -1)))
-        ends = F.flatten(F.zip_with(f"_{kind}_sums", totals, lambda b, total: F.transform(b, lambda x: x + total - F.element_at(b, -1))))
+    def placed(values: Column) -> Column:
+        between = F.slice(F.split(part, pattern, -1), 1, F.size(values))
+        ends = _sums(F.zip_with(between, values, lambda gap, match: F.length(gap) + F.length(match)))
         number = F.lit(KINDS.index(kind)).alias("kind")
-        return F.zip_with(f"_{kind}", ends, lambda m, end: F.struct((end - F.length(m)).alias("start"), number, end.alias("end"), m.alias("value")))
+        return F.zip_with(values, ends, lambda m, end: F.struct((end - F.length(m)).alias("start"), number, end.alias("end"), m.alias("value")))
 
-    docs = docs.withColumns(each(lambda kind: F.regexp_extract_all("_text", F.lit(patterns[kind]), F.lit(0))))
-    docs = docs.withColumns({f"{k}_steps": c for k, c in each(step_lengths).items()})
-    docs = docs.withColumns({f"{k}_sums": c for k, c in each(block_sums).items()})
-    return docs.withColumns(each(spans))
+    values = F.regexp_extract_all(part, F.lit(pattern), F.lit(0))
+    return _let(values, lambda v: F.when(F.size(v) > 0, placed(v)).otherwise(F.array().cast(SPANS)))
 
 
-def _long_enough(kind: str) -> Column:
-    pattern, group, least = PATTERNS[kind]
-    return F.filter(f"_{kind}", lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least)
+def _base(part: Column) -> Column:
+    """What the patterns find in a part, if the value is long enough."""
 
+    def long_enough(kind: str) -> Column:
+        pattern, group, least = PATTERNS[kind]
+        return F.filter(_matches(part, kind, pattern), lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least)
 
-def _with_base(docs: DataFrame, text: Column) -> DataFrame:
-    """Add ``_text`` (null: empty), ``_base`` (the spans that the patterns find) and ``_strings`` (other long strings)."""
-    string = STRING % LEAST_LENGTH
-    patterns = {**{k: p for k, (p, _, _) in PATTERNS.items()}, SPELLED: string}
-    docs = docs.withColumn("_text", F.coalesce(text.cast("string"), F.lit("")))
-    docs = _add_spans(docs, patterns)
-    docs = docs.withColumn("_base", F.concat(*map(_long_enough, PATTERNS)))
-    apart = F.filter(f"_{SPELLED}", lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return docs.withColumn("_strings", apart)
+    return F.concat(*map(long_enough, PATTERNS))
 
 
 def labelled_samples(spark: SparkSession) -> DataFrame:
@@ -148,12 +135,31 @@ def _log_ratio(value: Column, table: Column) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x)
 
 
-def _with_spans(docs: DataFrame, text: Column, model: list[float], margin: float) -> DataFrame:
-    """Add ``_base`` and ``_spans`` (those and the strings that look random), sorted."""
+def _with_parts(docs: DataFrame, text: Column, model: list[float], margin: float) -> DataFrame:
+    """Add ``_parts`` of the text (null: none): each one's ``text``, its ``base`` and its ``spans`` (those and the strings that look random), sorted."""
     table = F.split(F.lit(" ".join(f"{x:.4f}" for x in model)), " ").cast("array<double>")
-    docs = _with_base(docs, text)
-    random = F.filter("_strings", lambda s: _log_ratio(s["value"], table) > margin)
-    return docs.withColumns({"_base": F.sort_array("_base"), "_spans": F.sort_array(F.concat("_base", random))})
+
+    def judged(part: Column, base: Column) -> Column:
+        def looks_random(s: Column) -> Column:
+            apart = ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+            return apart & (_log_ratio(s["value"], table) > margin)
+
+        random = F.filter(_matches(part, SPELLED, STRING % LEAST_LENGTH), looks_random)
+        return F.struct(part.alias("text"), F.sort_array(base).alias("base"), F.sort_array(F.concat(base, random)).alias("spans"))
+
+    parts = F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")), F.lit(PARTS), F.lit(0))
+    return docs.withColumn("_parts", F.transform(parts, lambda part: _let(_base(part), lambda base: judged(part, base))))
+
+
+def _in_text(found: str) -> Column:
+    """The spans ``found`` in all parts, with their places in the whole text."""
+    ends = _sums(F.transform("_parts", lambda part: F.length(part["text"])))
+
+    def moved(part: Column, end: Column) -> Column:
+        before = end - F.length(part["text"])
+        return F.transform(part[found], lambda s: F.struct((s["start"] + before).alias("start"), s["kind"].alias("kind"), (s["end"] + before).alias("end")))
+
+    return F.flatten(F.zip_with("_parts", ends, moved))
 
 
 def listed(spans: Column) -> Column:
@@ -172,7 +178,8 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
 
     Null and empty texts have none.  Repeated rows and null ids are returned as they are.
     """
-    found = _with_spans(docs.select(F.col("doc_id").cast("long"), "text"), F.col("text"), model, margin)
+    found = _with_parts(docs.select(F.col("doc_id").cast("long"), "text"), F.col("text"), model, margin)
+    found = found.select("doc_id", _in_text("base").alias("_base"), _in_text("spans").alias("_spans"))
     kinds = F.transform("_base", lambda s: s["kind"])
     counts = [F.size(kinds) - F.size(F.array_remove(kinds, number)) for number in range(len(PATTERNS))]
     counts = [count.cast("long").alias(f"n_{kind}") for count, kind in zip(counts, PATTERNS, strict=True)]
@@ -181,13 +188,17 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
 
 def redact_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN, mark: str = "[SECRET]") -> DataFrame:
     """The rows and columns of ``docs`` with ``mark`` in place of each secret; other texts stay as they are."""
-    found = _with_spans(docs.select(F.struct(*docs.columns).alias("_row")), F.col("_row.text"), model, margin)
+    found = _with_parts(docs.select(F.struct(*all_columns(docs)).alias("_row")), F.col("_row.text"), model, margin)
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
 
-    def step(done: Column, span: Column) -> Column:
-        text = F.concat(done["text"], F.substring(F.col("_text"), done["end"] + 1, span["start"] - done["end"]), F.lit(mark))
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.when(span["start"] >= done["end"], text).otherwise(done["text"]).alias("text"))
+    def redacted(part: Column) -> Column:
+        def step(done: Column, span: Column) -> Column:
+            text = F.concat(done["text"], F.substring(part["text"], done["end"] + 1, span["start"] - done["end"]), F.lit(mark))
+            return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.when(span["start"] >= done["end"], text).otherwise(done["text"]).alias("text"))
+
+        rest = F.aggregate(part["spans"], start, step, lambda done: F.concat(done["text"], F.substring(part["text"], done["end"] + 1, F.length(part["text"]))))
+        return F.when(F.size(part["spans"]) > 0, rest).otherwise(part["text"])
 
-    redacted = F.aggregate("_spans", start, step, lambda done: F.concat(done["text"], F.substring(F.col("_text"), done["end"] + 1, F.length("_text"))))
-    changed = F.when(F.size("_spans") > 0, redacted).otherwise(F.col("_row.text"))
+    any_found = F.exists("_parts", lambda part: F.size(part["spans"]) > 0)
+    changed = F.when(any_found, F.array_join(F.transform("_parts", redacted), "")).otherwise(F.col("_row.text"))
     return found.select(*(changed.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))

@@ -66,6 +66,9 @@ si nu este pentru care din sunt mai dezvoltare invatamant cunostinte hindi ang m
 khong nguoi viet nghia truong duong shinbun arigatou gozaimasu tokyo watashi kudasai zhongguo xuexi pengyou shanghai
 """.split()
 
+#: Characters in an order that people type or list them in.
+ROWS = (string.ascii_lowercase, string.digits, "qwertyuiop" "asdfghjkl" "zxcvbnm", "qwertzuiop" "asdfghjkl" "yxcvbnm", "azertyuiop" "qsdfghjklm" "wxcvbn")
+
 #: Alphabets in which keys are written.
 _LETTERS, _DIGITS = string.ascii_letters, string.digits
 KEY_ALPHABETS = (
@@ -87,7 +90,7 @@ def random_strings(count: int = 400, length: int = 32, seed: int = 1) -> list[st
 
 
 def ordinary_strings(count: int = 300, seed: int = 1) -> list[str]:
-    """Every word as it is, and ``count`` strings of each way to join words, numbers or repeated marks."""
+    """Every word as it is, and ``count`` strings of each way to join words, numbers or repeated marks, of rows of keys and of DNA."""
     draw = random.Random(seed)
 
     def words() -> list[str]:
@@ -108,6 +111,8 @@ def ordinary_strings(count: int = 300, seed: int = 1) -> list[str]:
         lambda: "".join(words()).upper(),
         lambda: draw.choice(WORDS) + draw.choice(["", "_", "-", "/", "="]) + number() + draw.choice(["", "_", "-", "/"]) + draw.choice(WORDS),
         lambda: f"{draw.randint(1900, 2099)}-{draw.randint(1, 12):02}-{draw.randint(1, 31):02}/{number()}-{number()}",
-        lambda: draw.choice("-_=+/" + _LETTERS + _DIGITS) * 30,
+        lambda: (draw.choice(ROWS) * 3)[draw.randrange(20) :][: draw.randint(10, 40)],
+        lambda: "".join(draw.choices("ACGT", k=40)),
     )
-    return WORDS + [join() for join in joined for _ in range(count)]
+    lines = [mark * 120 for mark in "-_=+/" + _LETTERS + _DIGITS]
+    return WORDS + lines + [join() for join in joined for _ in range(count)]
