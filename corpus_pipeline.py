@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardledger.llm import line_dedup, packing, quality_rules, secrets, simhash
 from cardledger.llm.tokens import tokenizer_file
+from cardledger.operators.columns import all_columns
 from cardledger.operators.sinks import write_table
 from cardledger.session import new_run_dir
 
@@ -31,19 +32,28 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules of documents and hosts."""
+    """Documents that pass the quality rules of documents and hosts.
+
+    Null and empty texts have no words and go.  Repeated rows are judged one by one.  An empty table stays empty.
+    """
     return quality_rules.keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, without passages of three or more lines that occurred before."""
+    """Every document, without passages of three or more lines that occurred before.
+
+    No row is dropped.  Null texts and rows without id stay as they are; rows that repeat id and text
+    change alike.  An empty table stays empty.
+    """
     return _recounted(line_dedup.remove_repeated_lines(docs, length=3))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each near-duplicate group.
 
-    Rows that repeat an id are told apart by their texts, each in its own group.  Rows without id all stay.
+    Rows that repeat an id are told apart by their texts, each in its own group; of equal ones one stays.
+    Rows without id all stay.  Texts without words, null ones included, are near duplicates of each other.
+    An empty table stays empty.
     """
     row_key = F.xxhash64("doc_id", "text")
     with_id = docs.where("doc_id IS NOT NULL")
@@ -51,19 +61,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     groups = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("_group"))
     ids = with_id.select(row_key.alias("_key"), "doc_id").groupBy("_key").agg(F.min("doc_id").alias("_id"))
     first = groups.join(ids.hint("merge"), "_key").groupBy("_group").agg(F.min(F.struct("_id", "_key")).alias("_first")).select("_first._key")
-    rows = with_id.select(F.struct(*docs.columns).alias("_row"), row_key.alias("_key"))
+    rows = with_id.select(F.struct(*all_columns(docs)).alias("_row"), row_key.alias("_key"))
     nth = F.row_number().over(Window.partitionBy("_key").orderBy("_row.text"))
     kept = rows.join(first.hint("merge"), "_key", "left_semi").withColumn("_nth", nth).where("_nth = 1").select("_row.*")
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, with a mark in place of each secret."""
+    """Every document, with a mark in place of each secret.
+
+    No row is dropped, and null texts stay null.  Repeated rows change alike.  An empty table stays empty.
+    """
     return _recounted(secrets.redact_secrets(docs, secrets.spelling_model(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in sequences of at most 2048 tokens."""
+    """The pieces of all documents and their places in sequences of at most 2048 tokens.
+
+    Null texts count as empty and give a piece that holds the end mark alone.  Repeated rows are packed one by
+    one.  An empty table gives no pieces.
+    """
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, size=2048)
 
 
