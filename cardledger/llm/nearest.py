@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by largest inner product.
 
 A forest of random-projection trees is fitted on a bounded sample: each node
-splits its vectors at the median of a random projection.  Every vector of the
+splits its vectors at the median of a random projection, the widest of a few.  Every vector of the
 table is then dealt to its leaf in each tree.  A query walks all trees with one
-shared priority queue.  A leaf's priority is the smallest margin on the way to it,
-so the leaves just across a narrow boundary come before those far away, whichever
-tree they are in.  The candidates of the first ``probes`` leaves are reranked by
-their exact inner product.
+shared priority queue, so the leaves just across a near boundary come before those
+far away, whichever tree they are in.  The candidates of the first leaves are reranked
+by their exact inner product.  How deep the trees are and how many leaves a query visits
+follow from the recall measured on the sample.
 
 Trees find neighbours by angle.  To find the largest inner product among
 vectors of different lengths, each vector gets one more component that brings it to
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,12 @@ from pyspark.sql import functions as F
 from cardledger.operators.sinks import write_table
 from cardledger.session import new_run_dir
 
+#: Deepest trees, sampled vectors that a leaf needs at least, and the comparisons that sending a query to a leaf costs.
+MAX_DEPTH, PER_LEAF, VISIT = 10, 16, 100
+
+#: Directions tried for each node, and the vectors that they are tried on.
+DIRECTIONS, SPREAD_OF = 8, 1000
+
 #: Candidates whose rounded products are this close to the last place are compared exactly too.
 ROUNDING = 1e-6
 
@@ -58,11 +65,15 @@ class Forest:
             rows = {0: np.arange(len(points))}
             for node in range(nodes):
                 own = rows.pop(node)
-                direction = random.normal(size=points.shape[1])
+                tried = random.normal(size=(DIRECTIONS, points.shape[1]))
                 if len(own) > 1:
-                    a, b = points[random.choice(own, 2, replace=False)]
-                    direction = a - b if (a != b).any() else direction
-                direction /= np.linalg.norm(direction)
+                    pairs = points[random.choice(own, (DIRECTIONS, 2))]
+                    apart = pairs[:, 0] - pairs[:, 1]
+                    tried = np.where(apart.any(axis=1, keepdims=True), apart, tried)
+                tried /= np.linalg.norm(tried, axis=1, keepdims=True)
+                # The wider the vectors spread, the fewer lie close to the boundary.
+                some = points[own[:SPREAD_OF]]
+                direction = tried[np.argmax((some @ tried.T).std(axis=0)) if len(own) else 0]
                 projected = points[own] @ direction
                 forest.directions[tree, node], forest.limits[tree, node] = direction, np.median(projected) if len(own) else 0.0
                 right = projected > forest.limits[tree, node]
@@ -74,28 +85,68 @@ class Forest:
         scaled = vectors / self.length
         return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
 
+    def up_to(self, depth: int) -> Forest:
+        """The same trees cut off below ``depth``."""
+        nodes = (1 << depth) - 1
+        return Forest(self.length, self.directions[:, :nodes], self.limits[:, :nodes])
+
     def leaf_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in every tree; leaves are numbered through all trees."""
-        return np.concatenate([self._priorities(self.lifted(vectors), t).argmax(axis=1)[:, None] + t * self.leaves for t in range(len(self.limits))], axis=1)
-
-    def search_order(self, queries: np.ndarray, probes: int) -> np.ndarray:
-        """The leaves that each query takes from the shared queue first."""
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        points = np.column_stack([queries / lengths, np.zeros(len(queries))])
-        queue = np.concatenate([self._priorities(points, t) for t in range(len(self.limits))], axis=1)
-        return np.argsort(-queue, axis=1, kind="stable")[:, :probes]
-
-    def _priorities(self, points: np.ndarray, tree: int) -> np.ndarray:
-        """For every leaf the smallest margin on the way to it, negative beyond a boundary."""
-        margins = points @ self.directions[tree].T - self.limits[tree]
-        reached = np.full((len(points), 1), np.inf)
-        first = 0
-        while reached.shape[1] < self.leaves:
-            own = margins[:, first : first + reached.shape[1]]
-            left = np.where(own > 0, -own, np.maximum(-own, np.finfo(float).tiny))
-            reached = np.stack([np.minimum(reached, left), np.minimum(reached, own - (own == 0) * np.finfo(float).tiny)], axis=2).reshape(len(points), -1)
-            first = 2 * first + 1
-        return reached
+        points, trees = self.lifted(vectors), len(self.limits)
+        found = np.zeros((len(points), trees), np.int64)
+        for tree in range(trees):
+            node = np.zeros(len(points), np.int64)
+            while self.leaves > 1 and len(node) and node[0] < self.leaves - 1:
+                projected = np.einsum("ij,ij->i", points, self.directions[tree, node])
+                node = 2 * node + 1 + (projected > self.limits[tree, node])
+            found[:, tree] = node - (self.leaves - 1) + tree * self.leaves
+        return found
+
+    def search(self, query: np.ndarray, probes: int) -> list[int]:
+        """The leaves that a query reaches first.
+
+        One queue holds the branches of all trees that were passed by, by the widest boundary on the way
+        to them.  The nearest is followed down to its leaf, and the branches passed by there join the queue.
+        """
+        point = np.append(query / np.linalg.norm(query), 0.0)
+        queue, found = [(0.0, tree, 0) for tree in range(len(self.limits))], []
+        while queue and len(found) < probes:
+            width, tree, node = heappop(queue)
+            while node < self.leaves - 1:
+                margin = float(point @ self.directions[tree, node]) - self.limits[tree, node]
+                heappush(queue, (max(width, abs(margin)), tree, 2 * node + 1 + (margin <= 0)))
+                node = 2 * node + 1 + (margin > 0)
+            found.append(node - (self.leaves - 1) + tree * self.leaves)
+        return found
+
+
+def fitted(sample: np.ndarray, rows: int, k: int, trees: int, recall: float, asked: int = 100) -> tuple[Forest, int]:
+    """A forest for ``rows`` vectors like those of ``sample``, and the leaves to visit for each query.
+
+    About ``asked`` sampled vectors are kept out of the forest, and their true neighbours in the sample are known.  For each depth, so many leaves
+    are visited that the share ``recall`` of them is found.  The depth with the least work is taken: the
+    vectors compared, and for each visit as much as comparing ``VISIT`` vectors.
+    """
+    asking = np.arange(len(sample)) % max(2, len(sample) // asked) == 1
+    queries, others = sample[asking], sample[~asking]
+    deepest = max(0, min(MAX_DEPTH, int(np.log2(max(1, len(others) / PER_LEAF)))))
+    forest = Forest.fit(others, trees, deepest)
+    true = np.argsort(-(queries @ others.T), axis=1)[:, :k]
+    best = None
+    for depth in range(deepest + 1):
+        tried = forest.up_to(depth)
+        leaves = tried.leaf_of(others)
+        needed = []
+        for query, neighbours in zip(queries, true, strict=True):
+            place = np.empty(trees * tried.leaves, np.int64)
+            place[tried.search(query, len(place))] = np.arange(len(place))
+            needed.append(place[leaves[neighbours]].min(axis=1))
+        reached = np.sort(np.concatenate(needed)) if needed else np.zeros(0, np.int64)
+        probes = int(reached[int(np.ceil(recall * len(reached))) - 1]) + 1 if len(reached) else 1
+        work = probes * (rows / tried.leaves + VISIT)
+        if best is None or work < best[0]:
+            best = work, tried, probes
+    return best[1:]
 
 
 def _takes_part(vector: Column) -> Column:
@@ -121,7 +172,7 @@ def _best(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 20, trees: int = 4, depth: int = 5, probes: int = 40, sample: int = 20_000, block: int = 65_536) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = 20, trees: int = 4, recall: float = 0.96, sample: int = 20_000, block: int = 65_536) -> DataFrame:
     """Find the ``k`` rows of ``vectors`` with the largest inner product for each row that ``queries`` marks.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank`` (from 1),
@@ -135,11 +186,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, trees: int = 4, de
       equal queries are searched once.  This keeps a very common vector from
       filling a leaf.
 
-    The forest is fitted on at most ``sample`` vectors; all are dealt to its ``2 ** depth``
-    leaves a tree.  A leaf with more than about ``block`` vectors is compared in several tasks.
-    Vectors without any structure need a large share of the leaves: of 128 leaves, 40
-    find over nine tenths of the true neighbours even of random directions in 64
-    dimensions.  Clustered vectors need only a few.
+    The forest is fitted on at most ``sample`` vectors, and so that the share ``recall`` of their neighbours is
+    found; all vectors are dealt to its leaves.  A leaf with more than about ``block`` vectors is
+    compared in several tasks.  Clustered vectors need few leaves.  For random directions in many
+    dimensions no index saves much: a query then visits a large share of the leaves.
     """
     spark = vectors.sparkSession
     usable = vectors.where(F.col("vec_id").isNotNull() & _takes_part(F.col("embedding")))
@@ -148,9 +198,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, trees: int = 4, de
     usable = write_table(usable, new_run_dir(spark, "vectors"))
     nth = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     members = write_table(usable.select("vec_id", "embedding", nth.alias("nth")).where(F.col("nth") <= k + 1).drop("nth"), new_run_dir(spark, "members"))
-    fitted = members.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toArrow()["embedding"]
-    forest = Forest.fit(_matrix(fitted) if len(fitted) else np.zeros((0, 1)), trees, depth)
-    blocks = -(-members.count() // (block * forest.leaves)) or 1
+    taken = members.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toArrow()["embedding"]
+    rows = members.count()
+    forest, probes = fitted(_matrix(taken) if len(taken) else np.zeros((0, 1)), rows, k, trees, recall)
+    blocks = -(-rows // (block * forest.leaves)) or 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +214,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, trees: int = 4, de
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                leaves = forest.search_order(_matrix(batch.column("embedding")), probes)
+                leaves = np.array([forest.search(query, probes) for query in _matrix(batch.column("embedding"))])
                 rows = batch.take(pa.array(np.repeat(np.arange(len(batch)), leaves.shape[1] * blocks)))
                 at = (leaves[:, :, None] * blocks + np.arange(blocks)).ravel()
                 yield pa.record_batch([pa.array(at), *rows.columns], ["leaf", "query", "embedding"])

@@ -33,6 +33,8 @@ from cardledger.session import new_run_dir
 LEAF = 64
 #: Sampled points that a shard needs at least, so that its boundary is worth fitting.
 PER_SHARD = 8
+#: Vantage points tried for a split, and the points that they are tried on.
+VANTAGE_POINTS, TRIED_ON = 8, 1024
 #: Seed of the shingles' XXH64 hashes.
 SEED = 42
 
@@ -73,20 +75,38 @@ def _distance(points: np.ndarray, vantage: np.uint64) -> np.ndarray:
     return np.bitwise_count(points ^ vantage).astype(np.int64)
 
 
-def _split(points: np.ndarray) -> tuple[np.uint64, int]:
-    """A vantage point and the median distance from it, lowered if needed so that some point is farther."""
+def _split(points: np.ndarray, radius: int) -> tuple[np.uint64, int]:
+    """A vantage point and a limit of the distance from it.
+
+    Points within ``radius`` of the limit are needed on both sides, so of several vantage points and all
+    limits that leave a quarter of the points on either side, those with the fewest such points are taken.
+    If there are none, the limit is the median distance, lowered if needed so that some point is farther.
+    """
+    some = points[:: -(-len(points) // TRIED_ON)]
+    best = None
+    for vantage in some[:: -(-len(some) // VANTAGE_POINTS)]:
+        up_to = np.concatenate([np.zeros(radius, np.int64), np.cumsum(np.bincount(_distance(some, vantage), minlength=65)), np.full(radius, len(some))])
+        near = up_to[radius:-radius] if radius else up_to
+        shared = up_to[2 * radius :] - up_to[: len(up_to) - 2 * radius]
+        for limit in np.flatnonzero((4 * near >= len(some)) & (4 * near <= 3 * len(some))).tolist():
+            if best is None or shared[limit] < best[0]:
+                best = shared[limit], vantage, limit
+    if best is not None:
+        distances = _distance(points, best[1])
+        if distances.min() <= best[2] < distances.max():
+            return best[1:]
     distances = _distance(points, points[0])
     return points[0], min(int(np.median(distances)), int(distances.max()) - 1)
 
 
-def top_of_tree(sample: np.ndarray, shards: int) -> Node | int:
+def top_of_tree(sample: np.ndarray, shards: int, radius: int) -> Node | int:
     """The upper part of a vantage-point tree whose leaves are numbered shards."""
     numbers = iter(range(shards))
 
     def grow(points: np.ndarray, leaves: int) -> Node | int:
         if leaves < 2 or len(points) < 2:
             return next(numbers)
-        vantage, limit = _split(points)
+        vantage, limit = _split(points, radius)
         near = _distance(points, vantage) <= limit
         left = min(max(1, round(leaves * near.mean())), leaves - 1)
         return int(vantage), limit, grow(points[near], left), grow(points[~near], leaves - left)
@@ -148,7 +168,7 @@ def linked_points(members: np.ndarray, visitors: np.ndarray, radius: int) -> tup
                 near = seeking[_distance(visitors[seeking], visitors[member]) <= radius]
                 links.append((np.full(len(near), member), near))
         else:
-            vantage, limit = _split(visitors[own])
+            vantage, limit = _split(visitors[own], radius)
             of_own, of_seeking = _distance(visitors[own], vantage), _distance(visitors[seeking], vantage)
             todo.append((own[of_own <= limit], seeking[of_seeking <= limit + radius]))
             todo.append((own[of_own > limit], seeking[of_seeking > limit - radius]))
@@ -157,7 +177,7 @@ def linked_points(members: np.ndarray, visitors: np.ndarray, radius: int) -> tup
     return _forest(*map(np.concatenate, zip(*links, strict=True))) if links else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, sample: int = 32_768, shard: int = 4096) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, sample: int = 32_768, shard: int = 65_536) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others, by at most ``max_bits`` differing bits.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` (16 lowercase hex
@@ -170,14 +190,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2,
 
     The top of the tree is fitted on at most ``sample`` distinct fingerprints, taken
     by hash; every fingerprint is dealt and compared.  ``shard`` is the
-    number of points aimed at in a shard.
+    number of points aimed at in a shard.  Each level of the tree above the shards copies the
+    points near its boundary, so few large shards move fewer rows than many small ones; a
+    point takes 16 bytes.
     """
     spark = docs.sparkSession
     marked = write_table(fingerprints(docs, shingle), new_run_dir(spark, "fingerprints"))
     points = write_table(marked.where("doc_id IS NOT NULL").groupBy("point").agg(F.min("doc_id").alias("node")), new_run_dir(spark, "points"))
     shards = max(1, -(-points.count() // shard))
     taken = points.select("point").orderBy(F.xxhash64("point")).limit(sample).toPandas()["point"].to_numpy(np.int64)
-    tree = top_of_tree(taken.view(np.uint64), min(shards, sample // PER_SHARD))
+    tree = top_of_tree(taken.view(np.uint64), min(shards, sample // PER_SHARD), max_bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

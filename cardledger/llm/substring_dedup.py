@@ -79,7 +79,7 @@ class _Block:
     """The documents of one block, smallest id first; those without an id come last and have no windows."""
 
     def __init__(self, docs: pa.Table):
-        docs = docs.sort_by([("doc_id", "ascending")])
+        docs = docs.set_column(docs.column_names.index("text"), "text", docs["text"].cast(pa.large_string())).sort_by([("doc_id", "ascending")])
         self.ids = docs["doc_id"]
         self.words: Words = split_words(docs["text"])
         self.hashes = self.words.hashes()
@@ -173,7 +173,13 @@ def _remove_covered(docs: pa.Table, later: pa.Table, window: int) -> pa.Table:
     return pa.table({"doc_id": block.ids, "n_words": n_words, "n_removed": n_words - n_kept, "kept_text": pa.array(texts, pa.binary()).cast(pa.string())})
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def n_blocks(docs: DataFrame, block_bytes: int) -> int:
+    """Blocks of about ``block_bytes`` of text each, but at least two for each shuffle partition."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()[0]
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // block_bytes))
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int = 64 << 20) -> DataFrame:
     """Remove the words of every window that a document with a smaller id has too.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed`` and
@@ -184,10 +190,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     * Rows that repeat an id are judged alike: none removes anything from another.
     * Texts shorter than a window keep everything.
 
-    Blocks and buckets number twice ``spark.sql.shuffle.partitions``; size that
-    setting so that a partition of the texts fits a task's memory about ten times.
+    A larger corpus makes more blocks, not larger ones: each has about ``block_bytes`` of
+    text or less, and the task that reads it needs about ten times as much memory.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = n_blocks(docs, block_bytes)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("block")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).select("doc_id", "text", block)
     sent, answer = "block long, bucket long, hashes binary", "block long, hashes binary"

@@ -54,7 +54,7 @@ _INVERSE_POWER = _powers(pow(_BASE, -1, 1 << 64))
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each text begins and the last one ends; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
+        texts = texts.cast(pa.large_string()).combine_chunks()
         if isinstance(texts, pa.ChunkedArray):
             texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], texts.type)
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
