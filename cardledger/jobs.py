@@ -9,13 +9,17 @@ session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger import session
 from cardledger.operators import corrections, sinks
-from cardledger.plans import approx, baskets, cards, companies, customers, fraud, integrity, models, nightly, products, published, quality, sales, star_schema, workload
+from cardledger.plans import (
+    approx, baskets, cards, companies, customers, forecast, fraud, integrity, models, nightly, products, profile, published, quality, sales, sharing,
+    star_schema, statements, workload,
+)
 from cardledger.plans.integrity import StarTables
 from cardledger.sources import tables as src
 
@@ -83,6 +87,10 @@ def company_lookup_ignore_case(spark: SparkSession, tables_dir: str) -> DataFram
     return companies.company_lookup_ignore_case(src.companies(spark, tables_dir))
 
 
+def company_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.company_volume_forecast(src.transactions(spark, tables_dir))
+
+
 def namesake_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companies.namesake_companies(src.companies(spark, tables_dir))
 
@@ -158,6 +166,24 @@ def impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fraud.impossible_travel(src.transactions(spark, tables_dir))
 
 
+def compromised_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.compromised_companies(src.transactions(spark, tables_dir))
+
+
+def fraud_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fraud.fraud_features(src.transactions(spark, tables_dir))
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges each payment to its card's account at that moment; writes the ids set aside below the shared folder."""
+    return statements.account_statements(
+        src.transactions(spark, tables_dir),
+        src.credit_cards(spark, tables_dir),
+        src.read_table(spark, tables_dir, "card_fixes"),
+        session.new_run_dir(spark, "statements"),
+    )
+
+
 # --- products --------------------------------------------------------------------
 
 def transaction_products(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
@@ -230,6 +256,10 @@ def length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.length_violations(star_tables(spark, tables_dir))
 
 
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.table_profile(vars(star_tables(spark, tables_dir)))
+
+
 # --- corrections -----------------------------------------------------------------
 
 def update_where(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +398,12 @@ def company_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shareable_schema(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Writes a copy of the schema without personal details; without ``secret``, no other run can match its stand-ins."""
+    location = session.new_run_dir(spark, "shareable")
+    return sharing.shareable_schema(star_tables(spark, tables_dir), secret or token_hex(32), location)
+
+
 def publish_named_results(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Publishes card statuses, the product bridge and the marketing view by name, then adds the late batch.
 

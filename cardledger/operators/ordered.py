@@ -53,3 +53,28 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], columns: Sequen
     before = F.coalesce("_before", "_inherited")
     found = F.when(before["_key"] == F.col(key), F.struct(*(before[c].alias(c) for c in columns)))
     return joined.select(*(F.col(f"`{c}`") for c in df.columns), found.alias(previous))
+
+
+def with_latest(df: DataFrame, key: str, order: Sequence[Column], value: str, latest: str = "latest") -> DataFrame:
+    """Add ``latest``: the last non-NULL ``value`` up to each row among those with the same ``key``, by ``order``.
+
+    With rows that ask (their value is NULL) between rows that tell, this looks up what held at a
+    moment.  A key may span many ranges; each range takes over one value from those before it.
+    """
+    ranges = write_in_ranges(df, [F.col(key), *order])
+    told = F.when(F.col(value).isNotNull(), F.col("_place"))
+    ends = ranges.groupBy("_range").agg(
+        F.min_by(key, "_place").alias("_first"),
+        F.max_by(key, "_place").alias("_last"),
+        F.max_by(F.struct(F.col(key).alias("_key"), F.col(value).alias("_value")), told).alias("_told"),
+    )
+    held = F.last(F.when(F.col("_told._key") == F.col("_last"), F.col("_told._value")), ignorenulls=True)
+    ends = ends.withColumn("_held", held.over(Window.partitionBy("_last").orderBy("_range")))
+    before = F.lag(F.struct("_last", "_held")).over(Window.orderBy("_range"))
+    inherited = ends.withColumn("_before", before).select(
+        "_range", "_first", F.when(F.col("_before._last") == F.col("_first"), F.col("_before._held")).alias("_inherited")
+    )
+    running = F.last(value, ignorenulls=True).over(Window.partitionBy("_range", key).orderBy("_place"))
+    joined = ranges.withColumn("_running", running).join(inherited, "_range")
+    found = F.coalesce("_running", F.when(F.col(key) == F.col("_first"), F.col("_inherited")))
+    return joined.select(*(F.col(f"`{c}`") for c in df.columns), found.alias(latest))

@@ -1,16 +1,19 @@
-"""Signs of card fraud in the order of a card's payments."""
+"""Signs of card fraud: impossible travel, places where card data may have been stolen, and features for models."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.coordinates import is_valid_coordinate
-from cardledger.operators.ordered import with_previous
+from cardledger.operators.ordered import with_latest, with_previous
 from cardledger.plans.sql_snippets import valid_coordinate_sql
 
 EARTH_RADIUS_KM = 6371
 
+#: An hour in microseconds.
+HOUR = 3_600_000_000
+
 
 def great_circle_km(lat: Column, longitude: Column, other_lat: Column, other_longitude: Column) -> Column:
     """Distance between two points on a sphere of the earth's mean radius, by the haversine formula."""
@@ -19,11 +22,16 @@ def great_circle_km(lat: Column, longitude: Column, other_lat: Column, other_lon
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
 
 
-def hours_between(earlier: Column, later: Column) -> Column:
-    """Hours from one time without time zone to another, fractions included; no clock change counts."""
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Microseconds from one time without time zone to another; no clock change counts."""
     passed = later - earlier
     days, hours, minutes, seconds = (F.extract(F.lit(unit), passed) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
-    return (((days.cast("long") * 24 + hours) * 60 + minutes) * 60 + seconds).cast("double") / 3600
+    return ((((days.cast("long") * 24 + hours) * 60 + minutes) * 60 + seconds) * 1_000_000).cast("long")
+
+
+def _at() -> Column:
+    """The payment's time as a number of microseconds."""
+    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("timestamp"))
 
 
 def impossible_travel(txns: DataFrame, max_speed: float = 1000, min_distance: float = 100) -> DataFrame:
@@ -48,7 +56,7 @@ def impossible_travel(txns: DataFrame, max_speed: float = 1000, min_distance: fl
         before["id"].alias("previous_id"),
         before["timestamp"].alias("previous_timestamp"),
         great_circle_km(before["lat"], before["longitude"], F.col("lat"), F.col("longitude")).alias("distance_km"),
-        hours_between(before["timestamp"], F.col("timestamp")).alias("hours"),
+        (micros_between(before["timestamp"], F.col("timestamp")) / HOUR).alias("hours"),
     ).where((F.col("distance_km") >= min_distance) & (F.col("distance_km") > max_speed * F.col("hours")))
 
 
@@ -71,3 +79,117 @@ measured AS (
   FROM steps WHERE previous_id IS NOT NULL)
 SELECT * FROM measured WHERE distance_km >= 100 AND distance_km > 1000 * hours
 """
+
+
+def compromised_companies(txns: DataFrame, days: int = 30) -> DataFrame:
+    """Companies where unusually many cards paid within ``days`` before fraud was suspected elsewhere.
+
+    A payment is hit if a later sign of fraud on its card, at another company, follows in time.  Only the
+    next sign matters, or the next one elsewhere if that is at the same company.  So every sign
+    first learns of the next one at another company, and every payment then looks up the sign that
+    follows it.  No payment is paired with all signs of its card.
+    """
+    paid = txns.where(F.col("card_id").isNotNull() & F.col("business_id").isNotNull() & F.col("timestamp").isNotNull())
+    paid = paid.select("card_id", "business_id", "timestamp", "declined", "decline_reason")
+    suspected = (F.col("declined") == 1) & F.lower("decline_reason").startswith("suspected fraud")
+    signs = paid.where(suspected).select("card_id", "business_id", "timestamp").distinct()
+    # From the last sign of a card back to its first, "previous" is the one that follows in time.
+    latest_first = [F.desc("timestamp"), F.asc("business_id")]
+    stepped = signs.withColumn("back", -_at())
+    stepped = with_previous(stepped, "card_id", ["back", "business_id"], ["business_id", "timestamp"], "next")
+    changed = F.when(F.col("next.business_id") != F.col("business_id"), F.col("next.timestamp"))
+    told = with_latest(stepped.withColumn("changed", changed), "card_id", latest_first, "changed", "elsewhere")
+    sign = F.struct("business_id", "timestamp", "elsewhere").alias("sign")
+    # At the same moment payments come first on the way back, as a sign must be later.
+    events = told.select("card_id", "business_id", "timestamp", sign).unionByName(
+        paid.select("card_id", "business_id", "timestamp").distinct(), allowMissingColumns=True
+    )
+    order = [F.desc("timestamp"), F.col("sign").isNotNull(), F.asc("business_id")]
+    followed = with_latest(events, "card_id", order, "sign", "follows").where("sign IS NULL")
+    elsewhere = F.when(F.col("follows.business_id") != F.col("business_id"), F.col("follows.timestamp")).otherwise(F.col("follows.elsewhere"))
+    hit = F.coalesce(elsewhere <= F.col("timestamp") + F.make_dt_interval(F.lit(days)), F.lit(False))
+    per_card = followed.groupBy("business_id", "card_id").agg(F.max(hit).alias("hit"))
+    counts = per_card.groupBy("business_id").agg(F.count(F.lit(1)).alias("cards"), F.count_if("hit").alias("hit_cards"))
+    everywhere = Window.partitionBy()
+    overall = F.sum("hit_cards").over(everywhere) / F.sum("cards").over(everywhere)
+    share = F.col("hit_cards") / F.col("cards")
+    return counts.select("business_id", "cards", "hit_cards", share.alias("hit_share"), F.try_divide(share, overall).alias("lift"))
+
+
+COMPROMISED_COMPANIES_SQL = """
+WITH paid AS (
+  SELECT card_id, business_id, timestamp, coalesce(declined = 1 AND lower(decline_reason) LIKE 'suspected fraud%', FALSE) AS sign
+  FROM card_txns WHERE card_id IS NOT NULL AND business_id IS NOT NULL AND timestamp IS NOT NULL),
+hits AS (
+  SELECT DISTINCT p.business_id, p.card_id FROM paid p JOIN paid s
+  ON s.sign AND s.card_id = p.card_id AND s.business_id <> p.business_id
+     AND s.timestamp > p.timestamp AND s.timestamp <= p.timestamp + INTERVAL 720 HOUR),
+counts AS (
+  SELECT business_id, COUNT(*) AS cards, COUNT(h.card_id) AS hit_cards
+  FROM (SELECT DISTINCT business_id, card_id FROM paid) LEFT JOIN hits h USING (business_id, card_id) GROUP BY business_id)
+SELECT business_id, cards, hit_cards, hit_cards / cards AS hit_share,
+       hit_cards / cards / nullif((SELECT SUM(hit_cards) / SUM(cards) FROM counts), 0) AS lift
+FROM counts
+"""
+
+def _with_history(payments: DataFrame, key: str, features: dict[str, tuple[int, Column]]) -> DataFrame:
+    """Add each feature: an aggregate over the payments with the same ``key`` at most so many microseconds before, strictly earlier.
+
+    Time is cut into slices as long as the longest span.  A payment is looked at in its own slice and
+    serves the next one as history, so a key with a large share of all payments is spread over many tasks.
+    """
+    longest = max(span for span, _ in features.values())
+    own = F.floor(F.col("at") / longest)
+    dealt = payments.where(F.col(key).isNotNull()).withColumn("slice", F.explode(F.array(own, own + 1)))
+    within = Window.partitionBy(key, "slice").orderBy("at")
+    added = {name: value.over(within.rangeBetween(-span, -1)) for name, (span, value) in features.items()}
+    seen = dealt.withColumns(added).where(F.col("slice") == own).drop("slice")
+    return seen.unionByName(payments.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
+def fraud_features(txns: DataFrame) -> DataFrame:
+    """What was known of each payment's card and company just before it.
+
+    Of rows with the same id the first counts, by time, card, company, amount and flag.  Payments at the
+    same moment don't see each other.  Counts are 0, and means and shares NULL, where there is nothing to count.
+    """
+    columns = ["timestamp", "card_id", "business_id", "amount", "declined"]
+    # A struct sorts NULLs first; a flag before each value puts them last.
+    ordered = F.struct(*(f for c in columns for f in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
+    first = txns.where(F.col("timestamp").isNotNull()).groupBy("id").agg(F.min(ordered).alias("first"))
+    payments = first.select("id", *(F.col(f"first.{c}").alias(c) for c in columns))
+    payments = payments.withColumn("at", _at())
+    declined = F.col("declined") == 1
+    by_card = _with_history(payments, "card_id", {
+        "card_payments_1h": (HOUR, F.count(F.lit(1))),
+        "card_payments_24h": (24 * HOUR, F.count(F.lit(1))),
+        "card_declines_24h": (24 * HOUR, F.count_if(declined)),
+        "card_average_30d": (720 * HOUR, F.avg(F.col("amount").cast("double"))),
+    })
+    both = _with_history(by_card, "business_id", {
+        "company_payments_1h": (HOUR, F.count(F.lit(1))),
+        "company_decline_share_30d": (720 * HOUR, F.avg(declined.cast("double"))),
+    })
+    counts = {"card_payments_1h", "card_payments_24h", "card_declines_24h", "company_payments_1h"}
+    features = ["card_payments_1h", "card_payments_24h", "card_declines_24h", "card_average_30d", "company_payments_1h", "company_decline_share_30d"]
+    return both.select("id", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) if c in counts else F.col(c) for c in features))
+
+
+FRAUD_FEATURES_SQL = """
+WITH payments AS (
+  SELECT DISTINCT ON (id) * FROM card_txns WHERE timestamp IS NOT NULL
+  ORDER BY id, timestamp, card_id NULLS LAST, business_id NULLS LAST, amount NULLS LAST, declined NULLS LAST),
+cards AS (
+  SELECT p.id, COUNT(CASE WHEN e.timestamp >= p.timestamp - INTERVAL 1 HOUR THEN 1 END) AS card_payments_1h,
+         COUNT(CASE WHEN e.timestamp >= p.timestamp - INTERVAL 24 HOUR THEN 1 END) AS card_payments_24h,
+         COUNT(CASE WHEN e.timestamp >= p.timestamp - INTERVAL 24 HOUR AND e.declined = 1 THEN 1 END) AS card_declines_24h,
+         AVG(CAST(e.amount AS DOUBLE)) AS card_average_30d
+  FROM payments p LEFT JOIN payments e
+    ON e.card_id = p.card_id AND e.timestamp < p.timestamp AND e.timestamp >= p.timestamp - INTERVAL 720 HOUR GROUP BY p.id),
+companies AS (
+  SELECT p.id, COUNT(CASE WHEN e.timestamp >= p.timestamp - INTERVAL 1 HOUR THEN 1 END) AS company_payments_1h,
+         AVG(CASE WHEN e.declined = 1 THEN 1.0 WHEN e.declined IS NOT NULL THEN 0.0 END) AS company_decline_share_30d
+  FROM payments p LEFT JOIN payments e
+    ON e.business_id = p.business_id AND e.timestamp < p.timestamp AND e.timestamp >= p.timestamp - INTERVAL 720 HOUR GROUP BY p.id)
+SELECT * FROM cards JOIN companies USING (id)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cardledger import jobs
-from cardledger.plans import baskets, cards, companies, customers, fraud, integrity, nightly, products, quality, sales, star_schema
+from cardledger.plans import baskets, cards, companies, customers, fraud, integrity, nightly, products, quality, sales, star_schema, statements
 
 from .compare import difference, rows, same_rows
 from .conftest import duck_views
@@ -37,6 +37,9 @@ CASES = {
     "user_card_mismatch": (jobs.user_card_mismatch, cards.USER_CARD_MISMATCH_SQL),
     "card_expiry_report": (jobs.card_expiry_report, cards.CARD_EXPIRY_REPORT_SQL),
     "impossible_travel": (jobs.impossible_travel, fraud.IMPOSSIBLE_TRAVEL_SQL),
+    "compromised_companies": (jobs.compromised_companies, fraud.COMPROMISED_COMPANIES_SQL),
+    "fraud_features": (jobs.fraud_features, fraud.FRAUD_FEATURES_SQL),
+    "account_statements": (jobs.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
     "load_valid_star_schema": (jobs.load_valid_star_schema, star_schema.LOAD_VALID_ROWS_SQL),
     "nightly_refresh": (jobs.nightly_refresh, nightly.NIGHTLY_REFRESH_SQL),
     "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +53,39 @@ def test_one_card_holds_most_payments(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == {(f"t{i - 1:04}", f"t{i:04}") for i in range(1, 600) if i % 10 in (5, 6)}
+
+
+def test_signs_and_features_of_a_card_with_most_payments(spark):
+    """Against a plain calculation; one card and one company hold most rows, and many share a moment."""
+    draw = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(500):
+        card, firm = draw.choice(["hot"] * 8 + ["c1", "c2", None]), draw.choice(["b-1"] * 5 + ["b-2", "b-3", None])
+        declined, reason = draw.choice([(0, None), (0, None), (1, "suspected FRAUD: x"), (1, "limit"), (None, None)])
+        amount = draw.choice([None, Decimal("1.00"), Decimal("7.50")])
+        rows.append((f"t{i}", card, firm, start + dt.timedelta(hours=draw.randrange(24 * 400)), amount, declined, None, None, reason))
+    txns = fixture.payments(spark, [r[:8] for r in rows]).drop("decline_reason")
+    txns = txns.join(spark.createDataFrame([(r[0], r[8]) for r in rows], "id string, decline_reason string"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        companies = {r.business_id: (r.cards, r.hit_cards) for r in fraud.compromised_companies(txns, days=5).collect()}
+        features = {r.id: tuple(r)[1:] for r in fraud.fraud_features(txns).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    known = [(r[1], r[2], r[3], r[5] == 1 and "FRAUD" in (r[8] or "")) for r in rows if r[1] and r[2]]
+    hits = {(f, c) for c, f, t, _ in known for c2, f2, t2, sign in known if sign and c2 == c and f2 != f and t < t2 <= t + dt.timedelta(days=5)}
+    assert companies == {f: (len({c for c, f2, *_ in known if f2 == f}), sum(f2 == f for f2, _ in hits)) for f in ("b-1", "b-2", "b-3")}
+
+    def before(row, column, hours):
+        return [r for r in rows if row[column] and r[column] == row[column] and dt.timedelta(0) < row[3] - r[3] <= dt.timedelta(hours=hours)]
+
+    def mean(values):
+        return pytest.approx(sum(values) / len(values)) if values else None
+
+    for row in rows:
+        amounts = [float(r[4]) for r in before(row, 1, 720) if r[4] is not None]
+        flags = [r[5] for r in before(row, 2, 720) if r[5] is not None]
+        day = before(row, 1, 24)
+        want = (len(before(row, 1, 1)), len(day), sum(r[5] == 1 for r in day), mean(amounts), len(before(row, 2, 1)), mean(flags))
+        assert features[row[0]] == want, row
