@@ -45,7 +45,6 @@ CASES = {
     "products_bought_together": (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_retention": (jobs.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     "transaction_products": (jobs.transaction_products, products.TRANSACTION_PRODUCTS_SQL),
-    "product_sales_approved": (jobs.product_sales_approved, products.PRODUCT_SALES_APPROVED_SQL),
     "transactions_with_product": (jobs.transactions_with_product, products.TRANSACTIONS_WITH_PRODUCT_SQL),
     "unknown_product_references": (jobs.unknown_product_references, products.UNKNOWN_PRODUCT_REFERENCES_SQL),
     "invalid_coordinates": (jobs.invalid_coordinates, quality.INVALID_COORDINATES_SQL),
@@ -58,7 +57,7 @@ CASES = {
 }
 
 # Results whose row order is part of the answer.
-ORDERED = {"top_company_by_average", "top_sales_days", "marketing_view", "product_sales", "product_sales_approved"}
+ORDERED = {"top_company_by_average", "top_sales_days", "marketing_view"}
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])

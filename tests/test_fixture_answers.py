@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from cardledger.plans import cards, companies, products, sales
+from cardledger.plans import cards, companies, products, quality, sales
+
+from cardledger.sources.tables import union_user_files
 
 from . import fixture
 
@@ -168,3 +170,26 @@ def test_revenue_trend_counts_a_gap_month_as_zero(spark, tables):
         (dt.date(2024, 3, 1), Decimal("100.01"), Decimal("0.00"), Decimal("100.01")),
         (dt.date(2024, 4, 1), Decimal("50.00"), Decimal("100.01"), Decimal("-50.01")),
     ]
+
+
+def test_company_is_found_whatever_the_case(tables):
+    assert [r.company_id for r in companies.company_lookup_ignore_case(tables["c"], "B-3").collect()] == ["b-3"]
+    assert companies.company_lookup_ignore_case(tables["c"], "b-30").count() == 0
+
+
+def test_user_files_are_stacked_by_name(tables):
+    america, europe = tables["u"].where("id < 3"), tables["u"].where("id > 1")
+    both = union_user_files(america, europe.select(*reversed(europe.columns)))
+    assert sorted((r.id, r.name) for r in both.collect()) == [(1, "name1"), (2, "name2"), (2, "name2"), (3, "name3")]
+
+
+def test_unused_cards_and_strange_users(tables):
+    assert [(r.id, r.user_id) for r in cards.unused_cards(tables["cc"], tables["t"]).collect()] == [("c5", 3)]
+    other = tables["t"].replace({1: 3}, subset=["user_id"]).where("id IN ('t4', 't6')")
+    assert [tuple(r) for r in cards.user_card_mismatch(other, tables["cc"]).collect()] == [("t4", "c1", 3, 1)]
+
+
+def test_namesakes_and_spellings(spark, tables):
+    assert [tuple(r) for r in companies.namesake_companies(tables["c"]).collect()] == [("Acme", 2, ["b-1", "b-2"])]
+    users = spark.createDataFrame([(" spain",), ("Spain",), ("Italy",), (None,)], "country string")
+    assert [tuple(r) for r in quality.country_spelling_variants(tables["c"], users).collect()] == [("spain", [" spain", "Spain"], 3)]
