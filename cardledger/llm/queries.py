@@ -43,7 +43,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of each document and whether its own rules and its host's record keep it."""
-    return quality_rules.judge(_table(spark, tables_dir, "documents"))
+    judged = quality_rules.judge(_table(spark, tables_dir, "documents"))
+    return judged.select(*(c for c in judged.columns if c != "n_lines"), "n_lines")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
