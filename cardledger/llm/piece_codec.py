@@ -111,6 +111,8 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     Returns one row per input row: ``doc_id``; ``ids``, closed by the end id; for
     each id but the last its span of the text's UTF-8 bytes, ``begins`` (inclusive)
     and ``ends`` (exclusive); and ``decoded``, the text that the ids decode to.
+    Characters that the model lacks are encoded byte by byte, and each of these ids spans
+    its own byte.
     Null texts are encoded as empty ones: the end id alone, no spans and an empty
     decoded text.  Repeated rows and null ids are returned as they are.
     """
