@@ -440,5 +440,9 @@ def card_expiry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.card_expiry_report(src.credit_cards(spark, tables_dir), src.transactions(spark, tables_dir))
 
 
+def card_expiry_outreach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cards.card_expiry_outreach(src.credit_cards(spark, tables_dir), src.transactions(spark, tables_dir), src.users(spark, tables_dir))
+
+
 def company_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.company_revenue_trend(src.transactions(spark, tables_dir), src.companies(spark, tables_dir))

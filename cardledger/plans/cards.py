@@ -148,3 +148,34 @@ SELECT CAST(date_trunc('month', try_strptime(cc.expiring_date, '%m/%d/%y')) AS D
 FROM credit_cards cc LEFT JOIN last_use l ON l.card_id = cc.id
 GROUP BY 1
 """
+
+
+def card_expiry_outreach(cards: DataFrame, txns: DataFrame, users: DataFrame, expires_in_days: int = 60, used_in_days: int = 90) -> DataFrame:
+    """Cards in use that expire soon, with their owners' contact details, to remind the owners.
+
+    Days count from the latest payment in the table.  A card whose owner is unknown
+    is listed with NULL contact details, and one whose owner's id names two persons with both.
+    Cards whose expiry text does not parse are left out.
+    """
+    latest = txns.select(F.max("timestamp")).scalar()
+    expiry = F.try_to_date(F.col("expiring_date"), "MM/dd/yy")
+    last_use = txns.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.max("timestamp").alias("last_used"))
+    in_use = last_use.where(F.col("last_used") >= latest - F.expr(f"INTERVAL {int(used_in_days)} DAYS"))
+    due = cards.select(F.col("id").alias("card_id"), "user_id", expiry.alias("expires_on"))
+    due = due.where(F.col("expires_on").between(F.to_date(latest), F.date_add(F.to_date(latest), expires_in_days)))
+    contacts = users.select(F.col("id").alias("user_id"), "name", "surname", "email", "phone")
+    listed = due.join(in_use, "card_id").join(contacts, "user_id", "left").distinct()
+    return listed.select("card_id", "expires_on", "last_used", "user_id", "name", "surname", "email", "phone")
+
+
+CARD_EXPIRY_OUTREACH_SQL = """
+WITH latest AS (SELECT MAX(timestamp) AS ts FROM card_txns),
+last_use AS (SELECT card_id, MAX(timestamp) AS last_used FROM card_txns GROUP BY card_id),
+owners AS (SELECT id, name, surname, email, phone FROM users_america
+           UNION ALL SELECT id, name, surname, email, phone FROM users_europe),
+due AS (SELECT id AS card_id, user_id, CAST(try_strptime(expiring_date, '%m/%d/%y') AS DATE) AS expires_on FROM credit_cards)
+SELECT DISTINCT d.card_id, d.expires_on, l.last_used, d.user_id, o.name, o.surname, o.email, o.phone
+FROM due d JOIN last_use l ON l.card_id = d.card_id LEFT JOIN owners o ON o.id = d.user_id, latest
+WHERE d.expires_on >= CAST(latest.ts AS DATE) AND d.expires_on <= CAST(latest.ts AS DATE) + 60
+  AND l.last_used >= latest.ts - INTERVAL 90 DAY
+"""

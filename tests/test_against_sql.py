@@ -36,6 +36,7 @@ CASES = {
     "unused_cards": (jobs.unused_cards, cards.UNUSED_CARDS_SQL),
     "user_card_mismatch": (jobs.user_card_mismatch, cards.USER_CARD_MISMATCH_SQL),
     "card_expiry_report": (jobs.card_expiry_report, cards.CARD_EXPIRY_REPORT_SQL),
+    "card_expiry_outreach": (jobs.card_expiry_outreach, cards.CARD_EXPIRY_OUTREACH_SQL),
     "impossible_travel": (jobs.impossible_travel, fraud.IMPOSSIBLE_TRAVEL_SQL),
     "compromised_companies": (jobs.compromised_companies, fraud.COMPROMISED_COMPANIES_SQL),
     "fraud_features": (jobs.fraud_features, fraud.FRAUD_FEATURES_SQL),
