@@ -7,7 +7,8 @@ stands for, and so most of its score.
 
 A few words make a text toxic, and an average over a long text would drown them.
 Texts are therefore scored by their worst passage of a few words.  A second,
-one-dimensional fit turns that into a probability.
+one-dimensional fit turns that into a probability.  It uses labelled texts that the
+embeddings were not trained on, whose scores are as unsure as those of new texts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.tokens import Remembered
@@ -33,6 +34,8 @@ BUCKETS, SIZE, GRAMS = 1 << 18, 8, (3, 4, 5)
 WORD = 40
 #: Words in a passage.
 PASSAGE = 5
+#: One in this many labelled texts of either class is kept for the probability curve.
+CURVE_SHARE = 5
 
 
 def subwords(word: bytes) -> list[int]:
@@ -140,13 +143,16 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> Toxicity
     """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``: 0 or 1) marks.
 
     The model is fitted on at most ``per_class`` documents of either class, taken by a
-    hash of their id.  Rows without id or label are left out, and an id that is labelled both
-    ways counts as toxic.  Without examples of both classes every text scores 0.5.
+    hash of their id.  A fifth of either class is kept for the probability curve; if a class
+    has fewer than five documents, all serve for both.  Rows without id or label are left out, and
+    an id that is labelled both ways counts as toxic.  Without examples of both classes every text scores 0.5.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for label in (0, 1)]
-    chosen = write_table(picked[0].unionByName(picked[1]), new_run_dir(docs.sparkSession, "labelled"))
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    nth = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = picked[0].unionByName(picked[1]).withColumn("for_curve", nth % CURVE_SHARE == 0)
+    chosen = write_table(chosen, new_run_dir(docs.sparkSession, "labelled"))
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id").select("text", "toxic", "for_curve")
     sample = write_table(texts, new_run_dir(docs.sparkSession, "examples"))
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +160,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> Toxicity
             found = [np.array([s for w in (t or "").encode().lower().split() for s in subwords(w)], np.int32).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("toxic"), pa.array(found, pa.binary())], ["toxic", "bag"])
 
-    rows = sample.mapInArrow(bags, "toxic int, bag binary").toPandas()
+    classes = sample.groupBy("for_curve").agg(F.count_distinct("toxic").alias("n")).collect()
+    apart = [r["n"] for r in classes] == [2, 2]
+    rows = (sample.where("NOT for_curve") if apart else sample).mapInArrow(bags, "toxic int, bag binary").toPandas()
     toxic = rows["toxic"].to_numpy(np.int64)
     if len(np.unique(toxic)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.0)
@@ -164,7 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000) -> Toxicity
         for batch in slices(batches):
             yield pa.record_batch([batch.column("toxic"), pa.array(model.passage_scores(batch.column("text").to_pylist()))], ["toxic", "score"])
 
-    scored = sample.mapInArrow(scores, "toxic int, score double").toPandas()
+    scored = (sample.where("for_curve") if apart else sample).mapInArrow(scores, "toxic int, score double").toPandas()
     return ToxicityModel(model.weights, *fit_probability(scored["score"].to_numpy(), scored["toxic"].to_numpy(np.int64)))
 
 
