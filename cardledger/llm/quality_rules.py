@@ -136,17 +136,25 @@ def judge(docs: DataFrame, max_rate: float = 0.5) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, max_rate: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
-    hosts = distrusted_hosts(measure(docs), max_rate)
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns.
+
+    Each text is measured once: the rows that pass their own rules are written beside the measures of
+    all rows, and those of distrusted hosts are left out when they are read.
+    """
 
     def text(batch: pa.RecordBatch) -> pa.Array:
         return pc.struct_field(batch.column("row"), "text").cast(pa.string())
 
-    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            found = measure_texts(text(batch))
-            good = pa.array(~failed_base(found["n_words"], found["n_repeat_words"]))
-            yield pa.RecordBatch.from_struct_array(batch.column("row").filter(good))
-
-    rows = docs.select(F.struct(*all_columns(docs)).alias("row"))
-    return rows.mapInArrow(passing, docs.schema).join(hosts, "source", "left_anti").select(all_columns(docs))
+            found, row = measure_texts(text(batch)), batch.column("row")
+            failed = pa.array(failed_base(found["n_words"], found["n_repeat_words"]))
+            passing = pa.StructArray.from_arrays(row.flatten(), fields=list(row.type), mask=failed)
+            yield pa.record_batch([passing, batch.column("source"), *map(pa.array, found.values())], ["row", "source", *found])
+
+    rows = docs.select(F.struct(*all_columns(docs)).alias("row"), F.col("source").cast("string"))
+    layout = rows.withColumns({m: F.lit(None).cast("long") for m in MEASURES}).schema
+    layout["row"].nullable = True
+    measured = write_table(rows.mapInArrow(work, layout), new_run_dir(docs.sparkSession, "measured"))
+    hosts = distrusted_hosts(measured, max_rate)
+    return measured.where(~base_failed()).join(hosts, "source", "left_anti").select("row.*")
