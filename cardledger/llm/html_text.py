@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.llm.words import slices
@@ -48,6 +48,7 @@ TEXT_NAMES = frozenset("article content entry has no post story with without".sp
 NEVER_ASIDE = frozenset("html body main article".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF = re.compile(r"<(?:!|\?|/?[A-Za-z])")
 
 #: Least share of a host's pages that must choose a path for it to win; at most ``1 / LEAST_SHARE`` paths can.
 LEAST_SHARE = 0.2
@@ -80,6 +81,7 @@ class Page(HTMLParser):
     """Containers and blocks of a page, in page order; each block is its container's number, its text and its linked characters.
 
     Elements that are never closed end with the one around them, and end tags without a beginning are skipped.
+    A tag or comment that the end of the page cuts off is no text.
     """
 
     def __init__(self, html: str):
@@ -89,6 +91,8 @@ class Page(HTMLParser):
         self.hidden, self.n_hidden = "", 0
         self.words, self.link_size = [], 0
         self.feed(html)
+        if _CUT_OFF.match(self.rawdata):
+            self.rawdata = ""
         self.close()
         self.end_block()
 
@@ -236,12 +240,16 @@ def votes(pages: DataFrame) -> DataFrame:
     return known.mapInArrow(work, "host string, path string").where("path IS NOT NULL")
 
 
-def winning_paths(voted: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``host`` and ``paths``, those that at least ``least_share`` of its pages chose, most votes first."""
-    counted = voted.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("host"))
+def winning_paths(counted: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """``host`` and ``paths``, those that at least ``least_share`` of its pages chose, most votes first.
+
+    ``counted`` has the votes ``n`` of every ``host`` and ``path``.  A host whose pages all differ has as many
+    paths as pages, so its votes are summed up apart and only winners are gathered.
+    """
+    totals = counted.groupBy("host").agg(F.sum("n").alias("total"))
+    won = counted.join(totals, "host").where(F.col("n") >= least_share * F.col("total"))
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "path")))
-    return counted.withColumn("share", share).where(F.col("share") >= least_share).groupBy("host").agg(ranked["path"].alias("paths"))
+    return won.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -252,7 +260,9 @@ def extract(pages: DataFrame) -> DataFrame:
     Null and empty pages give an empty text.  Pages without a host, or with none of its
     winning paths, are read at their own choice.  Repeated rows are returned, and vote, one by one.
     """
-    winners = write_table(winning_paths(votes(pages)), new_run_dir(pages.sparkSession, "winning_paths"))
+    counted = votes(pages).groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
+    counted = write_table(counted, new_run_dir(pages.sparkSession, "votes"))
+    winners = write_table(winning_paths(counted), new_run_dir(pages.sparkSession, "winning_paths"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

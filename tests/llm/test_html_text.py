@@ -26,6 +26,9 @@ def test_templates():
 
 def test_deep_and_damaged_markup():
     assert _text("<div>" * 20_000 + f"<p>{LONG}" + "</div></b></td>" * 20_000) == LONG.strip()
+    for end in ("<!-- menu <p>Home", "<a href='/next", "</artic", "<?php"):
+        assert _text(f"<article><p>{LONG}</p>{end}") == LONG.strip()
+    assert _text(f"<article><p>{LONG}</p><p>a <b") == f"{LONG.strip()}\na" and _text("a < b") == "a < b"
     assert _text(f"<table><tr><td>a<td>b<tr><td>{LONG}</table></p></p>") == f"a\nb\n{LONG.strip()}"
 
 
@@ -43,3 +46,10 @@ def test_pages_of_a_host_agree(spark):
     want = [*((i, story) for i in range(8)), (8, "A short article."), (9, (LONG * 5).strip()), (10, LONG.strip()), (11, ""), (None, ""), (0, story)]
     assert got == sorted(want, key=str)
     assert html_text.extract(pages.limit(0)).count() == 0
+
+
+def test_winning_paths(spark):
+    """A fifth of the votes wins; a host whose pages all differ has no winner."""
+    counted = [("a", "main", 5), ("a", "div", 5), ("a", "td", 3), ("a", "body", 2), *(("b", f"div.x{chr(97 + i)}", 1) for i in range(9))]
+    won = html_text.winning_paths(spark.createDataFrame(counted, "host string, path string, n long")).collect()
+    assert [(r.host, r.paths) for r in won] == [("a", ["div", "main", "td"])]
