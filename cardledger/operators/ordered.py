@@ -37,6 +37,23 @@ def with_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> Dat
     return ranges.join(starts, "_range").select(*(F.col(f"`{c}`") for c in df.columns), (F.col("_before") + F.col("_place") + 1).alias(rank))
 
 
+def with_totals_before(df: DataFrame, order: Sequence[Column], values: Sequence[str], before: str = "before") -> DataFrame:
+    """Add the struct ``before``: the sum of each of ``values`` over all rows that come before in ``order``; 0 for the first.
+
+    The difference between two rows is what lies between them.  So one pass over the sorted
+    rows gives the sum over any span of time, however many rows it holds.
+    """
+    ranges = write_in_ranges(df, order)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy("_range").agg(*(F.sum(v).alias(v) for v in values))
+    starts = sums.select("_range", *(F.sum(v).over(earlier.orderBy("_range")).alias(f"_start_{i}") for i, v in enumerate(values)))
+    within = earlier.partitionBy("_range").orderBy("_place")
+    running = ranges.withColumns({f"_running_{i}": F.sum(v).over(within) for i, v in enumerate(values)}).join(starts, "_range")
+    none = F.lit(0)
+    totals = (F.coalesce(f"_start_{i}", none) + F.coalesce(f"_running_{i}", none) for i in range(len(values)))
+    return running.select(*(F.col(f"`{c}`") for c in df.columns), F.struct(*(t.alias(v) for t, v in zip(totals, values, strict=True))).alias(before))
+
+
 def with_previous(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], previous: str = "previous") -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the row just before it among those with the same ``key``, by ``order``.
 

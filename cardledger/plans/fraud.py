@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.coordinates import is_valid_coordinate
-from cardledger.operators.ordered import with_latest, with_previous
+from cardledger.operators.ordered import with_latest, with_previous, with_totals_before
+from cardledger.operators.sinks import write_table
 from cardledger.plans.sql_snippets import valid_coordinate_sql
+from cardledger.session import new_run_dir
 
 EARTH_RADIUS_KM = 6371
 
@@ -132,19 +134,26 @@ SELECT business_id, cards, hit_cards, hit_cards / cards AS hit_share,
 FROM counts
 """
 
-def _with_history(payments: DataFrame, key: str, features: dict[str, tuple[int, Column]]) -> DataFrame:
-    """Add each feature: an aggregate over the payments with the same ``key`` at most so many microseconds before, strictly earlier.
 
-    Time is cut into slices as long as the longest span.  A payment is looked at in its own slice and
-    serves the next one as history, so a key with a large share of all payments is spread over many tasks.
+def _history(payments: DataFrame, key: str, spans: dict[str, int], measures: dict[str, Column]) -> DataFrame:
+    """For every ``key`` and moment with a payment: ``<span>_<measure>`` over the payments at most so many microseconds before, strictly earlier.
+
+    ``measures`` are sums over the payments of one moment.  Each moment also asks for the totals where its spans
+    begin; what was added since then lies within the span.  So a key with a large share of all
+    payments is sorted in many ranges, like all others.
     """
-    longest = max(span for span, _ in features.values())
-    own = F.floor(F.col("at") / longest)
-    dealt = payments.where(F.col(key).isNotNull()).withColumn("slice", F.explode(F.array(own, own + 1)))
-    within = Window.partitionBy(key, "slice").orderBy("at")
-    added = {name: value.over(within.rangeBetween(-span, -1)) for name, (span, value) in features.items()}
-    seen = dealt.withColumns(added).where(F.col("slice") == own).drop("slice")
-    return seen.unionByName(payments.where(F.col(key).isNull()), allowMissingColumns=True)
+    moments = payments.where(F.col(key).isNotNull()).groupBy(key, "at").agg(*(m.alias(name) for name, m in measures.items()))
+    asked = moments.withColumn("span", F.explode(F.array(*(F.lit(s).cast("long") for s in (0, *spans.values())))))
+    asked = asked.withColumns({m: F.when(F.col("span") == 0, F.col(m)).otherwise(0) for m in measures})
+    # The beginning of a span comes before the payments of that moment, which belong to the span.
+    order = [F.col(key), F.col("at") - F.col("span"), F.desc("span")]
+    told = with_totals_before(asked, order, list(measures))
+
+    def since(span: int, measure: str) -> Column:
+        total = F.col("before")[measure]
+        return F.sum(F.when(F.col("span") == 0, total).when(F.col("span") == span, -total))
+
+    return told.groupBy(key, "at").agg(*(since(span, m).alias(f"{name}_{m}") for name, span in spans.items() for m in measures))
 
 
 def fraud_features(txns: DataFrame) -> DataFrame:
@@ -157,22 +166,24 @@ def fraud_features(txns: DataFrame) -> DataFrame:
     # A struct sorts NULLs first; a flag before each value puts them last.
     ordered = F.struct(*(f for c in columns for f in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
     first = txns.where(F.col("timestamp").isNotNull()).groupBy("id").agg(F.min(ordered).alias("first"))
-    payments = first.select("id", *(F.col(f"first.{c}").alias(c) for c in columns))
-    payments = payments.withColumn("at", _at())
-    declined = F.col("declined") == 1
-    by_card = _with_history(payments, "card_id", {
-        "card_payments_1h": (HOUR, F.count(F.lit(1))),
-        "card_payments_24h": (24 * HOUR, F.count(F.lit(1))),
-        "card_declines_24h": (24 * HOUR, F.count_if(declined)),
-        "card_average_30d": (720 * HOUR, F.avg(F.col("amount").cast("double"))),
-    })
-    both = _with_history(by_card, "business_id", {
-        "company_payments_1h": (HOUR, F.count(F.lit(1))),
-        "company_decline_share_30d": (720 * HOUR, F.avg(declined.cast("double"))),
-    })
-    counts = {"card_payments_1h", "card_payments_24h", "card_declines_24h", "company_payments_1h"}
-    features = ["card_payments_1h", "card_payments_24h", "card_declines_24h", "card_average_30d", "company_payments_1h", "company_decline_share_30d"]
-    return both.select("id", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) if c in counts else F.col(c) for c in features))
+    payments = first.select("id", *(F.col(f"first.{c}").alias(c) for c in columns)).withColumn("at", _at()).drop("timestamp")
+    payments = write_table(payments, new_run_dir(txns.sparkSession, "payments"))
+    count, declines = F.count(F.lit(1)), F.count_if(F.col("declined") == 1)
+    of_card = {"n": count, "declines": declines, "amounts": F.count("amount"), "amount": F.coalesce(F.sum("amount"), F.lit(0))}
+    of_company = {"n": count, "declines": declines, "flags": F.count("declined")}
+    by_card = _history(payments, "card_id", {"card_1h": HOUR, "card_24h": 24 * HOUR, "card_30d": 720 * HOUR}, of_card)
+    by_company = _history(payments, "business_id", {"company_1h": HOUR, "company_30d": 720 * HOUR}, of_company)
+    known = payments.join(by_card, ["card_id", "at"], "left").join(by_company, ["business_id", "at"], "left")
+    none = F.lit(0).cast("long")
+    return known.select(
+        "id",
+        F.coalesce("card_1h_n", none).alias("card_payments_1h"),
+        F.coalesce("card_24h_n", none).alias("card_payments_24h"),
+        F.coalesce("card_24h_declines", none).alias("card_declines_24h"),
+        F.try_divide(F.col("card_30d_amount").cast("double"), F.col("card_30d_amounts")).alias("card_average_30d"),
+        F.coalesce("company_1h_n", none).alias("company_payments_1h"),
+        F.try_divide("company_30d_declines", "company_30d_flags").alias("company_decline_share_30d"),
+    )
 
 
 FRAUD_FEATURES_SQL = """

@@ -43,11 +43,14 @@ def test_rank_and_previous_row_across_ranges(spark):
     try:
         assert ordered.write_in_ranges(df, [F.col("k"), F.col("at")]).select("_range").distinct().count() > 4
         got = {(r.k, r.at): (r.previous.at, r.previous.v) if r.previous else None for r in ordered.with_previous(df, "k", ["at"], ["at", "v"]).collect()}
+        totals = {r.v: tuple(r.before) for r in ordered.with_totals_before(df.withColumn("one", F.lit(1)), [F.col("k"), F.col("at")], ["one", "at"]).collect()}
         ranks = [r.at for r in ordered.with_rank(df.where("k = 'hot'"), [F.desc("at")]).orderBy("rank").collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    in_order = sorted(rows, key=lambda r: r[:2])
+    assert totals == {r[2]: (i, sum(at for _, at, _ in in_order[:i])) for i, r in enumerate(in_order)}
     want, before = {}, None
-    for k, at, v in sorted(rows, key=lambda r: r[:2]):
+    for k, at, v in in_order:
         want[k, at] = before[1:] if before and before[0] == k else None
         before = (k, at, v)
     assert got == want and ranks == list(range(399, -1, -1))
