@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.coordinates import is_valid_coordinate
@@ -112,8 +112,8 @@ def compromised_companies(txns: DataFrame, days: int = 30) -> DataFrame:
     hit = F.coalesce(elsewhere <= F.col("timestamp") + F.make_dt_interval(F.lit(days)), F.lit(False))
     per_card = followed.groupBy("business_id", "card_id").agg(F.max(hit).alias("hit"))
     counts = per_card.groupBy("business_id").agg(F.count(F.lit(1)).alias("cards"), F.count_if("hit").alias("hit_cards"))
-    everywhere = Window.partitionBy()
-    overall = F.sum("hit_cards").over(everywhere) / F.sum("cards").over(everywhere)
+    counts = write_table(counts, new_run_dir(txns.sparkSession, "hit_cards"))
+    overall = counts.select(F.try_divide(F.sum("hit_cards"), F.sum("cards"))).scalar()
     share = F.col("hit_cards") / F.col("cards")
     return counts.select("business_id", "cards", "hit_cards", share.alias("hit_share"), F.try_divide(share, overall).alias("lift"))
 
