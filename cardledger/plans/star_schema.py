@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from cardledger import schemas
 from cardledger.operators import corrections, integrity
+from cardledger.operators.listed import maybe_listed, only_listed, without_listed
 from cardledger.operators.sinks import write_table
 from cardledger.plans.integrity import batch_violations, card_dimension_violations
 from cardledger.session import new_run_dir
@@ -109,10 +110,12 @@ def _refused_keys(name: str, table: DataFrame, versions: DataFrame, loaded: Mapp
     """
     key, references = F.col(schemas.PRIMARY_KEYS[name]).alias("row_key"), _references(name, loaded)
     flags = {column: f"__unknown_{column}" for column in references}
-    rows = integrity.flag_unknown(table, references, flags) if references else table
+    too_long = integrity.is_too_long(schemas.STAR_TABLES[name], table.columns).alias("__too_long")
+    rows = table.select(schemas.PRIMARY_KEYS[name], *references, too_long)
+    rows = integrity.flag_unknown(rows, references, flags) if references else rows
     labels = F.array(
         F.when(F.col(schemas.PRIMARY_KEYS[name]).isNull(), "missing_key"),
-        F.when(integrity.is_too_long(schemas.STAR_TABLES[name], table.columns), "too_long"),
+        F.when(F.col("__too_long"), "too_long"),
         *(F.when(F.col(flag), "missing_parent") for flag in flags.values()),
     )
     broken = rows.select(key, F.explode(F.array_compact(labels)).alias("reason"))
@@ -134,7 +137,7 @@ def load_valid_rows(tables: Mapping[str, DataFrame], tables_dir: str, refused_di
     ``<refused_dir>/<name>``.  Returns one row per refused key: ``table_name``, ``row_key``, ``reasons``.
 
     Only rows of repeated keys are compared with each other, and rows are dropped by the keys that
-    are refused or repeated.  As long as those are few, the fact table is never shuffled.
+    are refused or repeated.  Only rows that may have such a key are shuffled.
     """
     loaded: dict[str, DataFrame] = {}
     report = []
@@ -143,13 +146,13 @@ def load_valid_rows(tables: Mapping[str, DataFrame], tables_dir: str, refused_di
         work_dir = new_run_dir(table.sparkSession, f"load_{name}")
         counts = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
         repeated = write_table(counts.where("__rows > 1").select(key), f"{work_dir}/repeated")
-        versions = write_table(table.join(repeated, key, "left_semi").select(table.columns).distinct(), f"{work_dir}/versions")
+        versions = write_table(only_listed(table, repeated, key).distinct(), f"{work_dir}/versions")
         refused = write_table(_refused_keys(name, table, versions, loaded), f"{work_dir}/refused")
         refused_keys = refused.select(F.col("row_key").alias(key))
-        single = table.where(F.col(key).isNotNull()).join(refused_keys.unionByName(repeated).distinct(), key, "left_anti")
+        single = without_listed(table.where(F.col(key).isNotNull()), refused_keys.unionByName(repeated).distinct(), key)
         collapsed = versions.join(refused_keys, key, "left_anti")
-        loaded[name] = write_table(single.select(table.columns).unionByName(collapsed.select(table.columns)), f"{tables_dir}/{name}")
-        held = table.join(refused, F.col(key).eqNullSafe(F.col("row_key"))).select(*table.columns, "reasons")
+        loaded[name] = write_table(single.unionByName(collapsed.select(table.columns)), f"{tables_dir}/{name}")
+        held = maybe_listed(table, refused_keys, key).join(refused, F.col(key).eqNullSafe(F.col("row_key"))).select(*table.columns, "reasons")
         write_table(held, f"{refused_dir}/{name}")
         report.append(refused.select(F.lit(name).alias("table_name"), F.col("row_key").cast("string"), "reasons"))
     return integrity.union_all(report)
