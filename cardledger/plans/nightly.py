@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.money import mean_to_cents
 from cardledger.operators import corrections
+from cardledger.operators.listed import only_listed, without_listed
 from cardledger.operators.sinks import write_table
 from cardledger.plans.companies import COMPANY_SCORECARD_SQL, volume_band
 
@@ -89,9 +90,9 @@ def refresh(
     deleted = deletions.select(F.col("txn_id").alias("id")).distinct()
     touched = write_table(delivered.select("id").unionByName(deleted).distinct(), f"{run_dir}/touched_ids")
 
-    removed = write_table(txns.join(touched, "id", "left_semi").select("id", "business_id", "amount", "declined"), f"{run_dir}/removed")
+    removed = write_table(only_listed(txns.select("id", "business_id", "amount", "declined"), touched, "id"), f"{run_dir}/removed")
     added = delivered.join(deleted, "id", "left_anti").select(txns.columns)
-    corrected = txns.join(touched, "id", "left_anti").select(txns.columns).unionByName(added)
+    corrected = without_listed(txns, touched, "id").unionByName(added)
     fixed, unmatched_fixes = corrections.apply_iban_fixes(cards, fixes)
     known = removed.select("id").unionByName(delivered.select("id")).select(F.col("id").alias("txn_id"))
     return Refreshed(
