@@ -49,27 +49,21 @@ def _references(name: str, tables: Mapping[str, DataFrame]) -> dict[str, tuple[D
 def _rule_counts(name: str, table: DataFrame, staged: Mapping[str, DataFrame]) -> DataFrame:
     """One row: rows read and rows breaking the key, reference and length rules."""
     key = schemas.PRIMARY_KEYS[name]
-    columns = table.columns
-    repeated = integrity.key_counts(table, key).where(F.col("key").isNotNull()).select(
-        F.col("key").alias(key), F.lit(True).alias("__repeated")
-    )
-    flagged = table.join(repeated, key, "left").select(
-        *columns, (F.col(key).isNull() | F.col("__repeated").isNotNull()).alias("key_bad")
-    )
     references = _references(name, staged)
+    length_bad = integrity.is_too_long(schemas.STAR_TABLES[name], table.columns).alias("__too_long")
+    flagged = table.select(*references, length_bad)
     flags = {column: f"unknown_{column}" for column in references}
     flagged = integrity.flag_unknown(flagged, references, flags) if references else flagged
     reference_bad = F.lit(False)
     for flag in flags.values():
         reference_bad = reference_bad | F.col(flag)
-    length_bad = integrity.is_too_long(schemas.STAR_TABLES[name], columns)
+    repeated = integrity.key_counts(table, key).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("key_violations"))
     return flagged.agg(
         F.lit(name).alias("table_name"),
         F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("key_bad"), 1)).alias("key_violations"),
         F.count(F.when(reference_bad, 1)).alias("reference_violations"),
-        F.count(F.when(length_bad, 1)).alias("length_violations"),
-    )
+        F.count(F.when(F.col("__too_long"), 1)).alias("length_violations"),
+    ).crossJoin(repeated)
 
 
 def build_star_schema(
