@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.graph import connected_components
+from cardledger.operators.listed import maybe_listed
+from cardledger.operators.sinks import write_table
 from cardledger.operators.topn import latest_n_per_key
+from cardledger.session import new_run_dir
 
 
 def newest_first() -> list:
@@ -71,18 +74,19 @@ WHERE NOT EXISTS (SELECT 1 FROM card_txns t WHERE t.card_id = cc.id)
 
 
 def user_card_mismatch(txns: DataFrame, cards: DataFrame) -> DataFrame:
-    """Payments whose own user differs from the owner of the (existing) card used."""
+    """Payments whose own user differs from the owner of the (existing) card used.
+
+    Each pair of card and user is compared once, and only payments of differing pairs are shuffled.
+    """
     owners = cards.where(F.col("user_id").isNotNull()).select(
         F.col("id").alias("card_id"), F.col("user_id").alias("card_user_id")
     )
-    return (
-        txns.where(F.col("user_id").isNotNull() & F.col("card_id").isNotNull())
-        .select("id", "card_id", "user_id")
-        .distinct()
-        .join(owners.distinct(), "card_id")
-        .where(F.col("user_id") != F.col("card_user_id"))
-        .select("id", "card_id", "user_id", "card_user_id")
-    )
+    paid = txns.where(F.col("user_id").isNotNull() & F.col("card_id").isNotNull()).select("id", "card_id", "user_id")
+    used = paid.select("card_id", "user_id").distinct().join(owners.distinct(), "card_id")
+    differing = write_table(used.where(F.col("user_id") != F.col("card_user_id")), new_run_dir(txns.sparkSession, "differing_owners"))
+    pair = F.struct("card_id", "user_id").alias("pair")
+    found = maybe_listed(paid.select("*", pair), differing.select(pair), "pair").join(differing, ["card_id", "user_id"])
+    return found.select("id", "card_id", "user_id", "card_user_id").distinct()
 
 
 USER_CARD_MISMATCH_SQL = """

@@ -1,8 +1,8 @@
 """Analyses about products named in the payments' product lists.
 
-The list is exploded into (transaction id, token) pairs; duplicates across
+The tokens of a transaction id are gathered into one set; duplicates across
 repeated deliveries and repeated tokens collapse in one shuffle keyed by the
-pair, which spreads evenly however popular a product is.  Counting per product
+id, which moves each id once and spreads evenly however popular a product is.  Counting per product
 then runs on those pairs with partial aggregation, and only the small
 per-product result meets the products table.
 """
@@ -17,19 +17,30 @@ from cardledger.plans.companies import approved
 from cardledger.plans.sql_snippets import tokens_sql
 
 
-def listed_pairs(txns: DataFrame) -> DataFrame:
+def tokens_per_id(txns: DataFrame) -> DataFrame:
+    """``transaction_id``, its distinct ``tokens`` and those that an approved payment lists (``approved``).
+
+    Analyses of the same payments can share this table once it is written.
+    """
+    token = F.explode(F.array_distinct(product_tokens("product_ids"))).alias("token")
+    listed = txns.select(F.col("id").alias("transaction_id"), "declined", token)
+    in_approved = F.when(F.col("declined") == 0, F.col("token"))
+    return listed.groupBy("transaction_id").agg(F.collect_set("token").alias("tokens"), F.collect_set(in_approved).alias("approved"))
+
+
+def _pairs(per_id: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Distinct (transaction_id, product_token) pairs of the product lists."""
-    return (
-        txns.select(F.col("id").alias("transaction_id"), F.explode(F.array_distinct(product_tokens("product_ids"))).alias("product_token"))
-        .distinct()
-    )
+    return per_id.select("transaction_id", F.explode(tokens).alias("product_token"))
 
 
-def transaction_products(txns: DataFrame, products: DataFrame) -> DataFrame:
-    """The bridge table: one row per transaction id and known product it lists."""
+def transaction_products(txns: DataFrame, products: DataFrame, per_id: DataFrame | None = None) -> DataFrame:
+    """The bridge table: one row per transaction id and known product it lists.
+
+    Here and below, ``per_id`` is the written ``tokens_per_id`` of ``txns``, if there is one.
+    """
     known = products.select(F.col("id").alias("product_token"))
     return (
-        listed_pairs(txns)
+        _pairs(per_id or tokens_per_id(txns))
         .join(known, "product_token", "left_semi")
         .select("transaction_id", F.col("product_token").alias("product_id"))
     )
@@ -56,7 +67,7 @@ def _sales_per_product(pairs: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(products: DataFrame, txns: DataFrame) -> DataFrame:
+def product_sales(products: DataFrame, txns: DataFrame, per_id: DataFrame | None = None) -> DataFrame:
     """Transactions listing each product, declined ones included, most sold first.
 
     By definition the result is empty unless at least one
@@ -64,15 +75,15 @@ def product_sales(products: DataFrame, txns: DataFrame) -> DataFrame:
     """
     gate = approved(txns).exists()
     return (
-        _sales_per_product(listed_pairs(txns), products)
+        _sales_per_product(_pairs(per_id or tokens_per_id(txns)), products)
         .where(gate)
         .orderBy(F.desc("times_sold"), F.asc("product_id"))
     )
 
 
-def product_sales_approved(products: DataFrame, txns: DataFrame) -> DataFrame:
+def product_sales_approved(products: DataFrame, txns: DataFrame, per_id: DataFrame | None = None) -> DataFrame:
     """Approved transactions listing each product, most sold first; no gate."""
-    return _sales_per_product(listed_pairs(approved(txns)), products).orderBy(
+    return _sales_per_product(_pairs(per_id or tokens_per_id(approved(txns)), "approved"), products).orderBy(
         F.desc("times_sold"), F.asc("product_id")
     )
 
@@ -87,10 +98,10 @@ SELECT id, product_ids FROM card_txns WHERE list_contains({tokens_sql('product_i
 """
 
 
-def unknown_product_references(txns: DataFrame, products: DataFrame) -> DataFrame:
+def unknown_product_references(txns: DataFrame, products: DataFrame, per_id: DataFrame | None = None) -> DataFrame:
     """(transaction id, token) pairs whose token names no product."""
     known = products.select(F.col("id").alias("product_token"))
-    return listed_pairs(txns).join(known, "product_token", "left_anti").select("transaction_id", "product_token")
+    return _pairs(per_id or tokens_per_id(txns)).join(known, "product_token", "left_anti").select("transaction_id", "product_token")
 
 
 UNKNOWN_PRODUCT_REFERENCES_SQL = f"""

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.coordinates import is_valid_coordinate
+from cardledger.operators.listed import maybe_listed
+from cardledger.operators.sinks import write_table
+from cardledger.session import new_run_dir
 
 
 def invalid_coordinates(txns: DataFrame) -> DataFrame:
@@ -68,8 +71,10 @@ def transaction_id_conflicts(txns: DataFrame) -> DataFrame:
     Ids are counted on their own first.  Only the rows of repeated ids are then
     compared, by all their columns, with NULL equal to NULL.
     """
-    repeated = txns.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("id").alias("repeated_id"))
-    rows = txns.join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    repeated = txns.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    repeated = write_table(repeated, new_run_dir(txns.sparkSession, "repeated_ids"))
+    named = repeated.select(F.col("id").alias("repeated_id"))
+    rows = maybe_listed(txns, repeated, "id").join(named, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
     versions = rows.groupBy(*txns.columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("id")

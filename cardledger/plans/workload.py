@@ -63,25 +63,31 @@ def first_group(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def second_group(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
-    """Analyses that run after the deletion, in workload order."""
+def _tokens_per_id(txns: DataFrame) -> DataFrame:
+    """The payments' product lists, written once for all analyses of products."""
+    return write_table(products.tokens_per_id(txns), new_run_dir(txns.sparkSession, "product_lists"))
+
+
+def second_group(star: StarTables, per_id: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Analyses that run after the deletion, in workload order; ``per_id`` has the product lists."""
     t, c, p = star.transactions, star.companies, star.products
     return {
         "marketing_view": lambda: companies.marketing_view(t, c),
         "card_status": lambda: cards.card_status(t),
         "active_card_count": lambda: cards.active_card_count(cards.card_status(t)),
-        "transaction_products": lambda: products.transaction_products(t, p),
-        "product_sales": lambda: products.product_sales(p, t),
-        "product_sales_approved": lambda: products.product_sales_approved(p, t),
+        "transaction_products": lambda: products.transaction_products(t, p, per_id),
+        "product_sales": lambda: products.product_sales(p, t, per_id),
+        "product_sales_approved": lambda: products.product_sales_approved(p, t, per_id),
     }
 
 
 def every_analysis(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
     """All analyses and data-quality reports over one loaded schema."""
     t, c, cc, u, p = star.transactions, star.companies, star.credit_cards, star.users, star.products
+    per_id = _tokens_per_id(t)
     return {
         **first_group(star),
-        **second_group(star),
+        **second_group(star, per_id),
         "company_scorecard": lambda: companies.company_scorecard(t, c),
         "namesake_companies": lambda: companies.namesake_companies(c),
         "daily_approved_revenue": lambda: sales.daily_approved_revenue(t),
@@ -90,7 +96,7 @@ def every_analysis(star: StarTables) -> dict[str, Callable[[], DataFrame]]:
         "unused_cards": lambda: cards.unused_cards(cc, t),
         "user_card_mismatch": lambda: cards.user_card_mismatch(t, cc),
         "transactions_with_product": lambda: products.transactions_with_product(t),
-        "unknown_product_references": lambda: products.unknown_product_references(t, p),
+        "unknown_product_references": lambda: products.unknown_product_references(t, p, per_id),
         "invalid_coordinates": lambda: quality.invalid_coordinates(t),
         "country_spelling_variants": lambda: quality.country_spelling_variants(c, u),
         "transaction_id_conflicts": lambda: quality.transaction_id_conflicts(t),
@@ -190,5 +196,5 @@ def run_full_workload(
         transactions=spark.read.parquet(f"{work_dir}/transactions_after_deletion"),
         products=star.products,
     )
-    written.extend(_write_all(second_group(after), work_dir, parallel_jobs))
+    written.extend(_write_all(second_group(after, _tokens_per_id(after.transactions)), work_dir, parallel_jobs))
     return _summary(spark, written)
