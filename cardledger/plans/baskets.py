@@ -64,6 +64,9 @@ FROM pairs JOIN single a ON a.product = product_a JOIN single b ON b.product = p
 #: Related products kept for each product, and the number of purchases by which rare pairs are held back.
 RELATED, CAUTION = 10, 25
 
+#: Up to so many products, what the model knows of them is sent to every task.
+SENT_PRODUCTS = 250_000
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -112,13 +115,20 @@ def recommend(model: Recommender, k: int = 10) -> DataFrame:
     bought n products has at least ``k`` new ones among the n + k most popular, so the candidates grow
     with the purchases and not with users times products.  A product's score is the logarithm of its buyers
     plus its boosts.
+
+    There are many more candidates than purchases.  So the purchases are dealt by user first, and their candidates are
+    found, added up and ranked where they are, as long as the catalogue is small enough to be sent to every task.
     """
-    sizes = model.bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    sent = F.broadcast if model.popular.count() <= SENT_PRODUCTS else lambda table: table
+    ranked, pairs = sent(model.popular), sent(model.related)
+    bought = model.bought.repartition("user_id")
+    sizes = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     places = sizes.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + k)).alias("place"))
-    popular = places.join(model.popular, "place").select("user_id", "product_id", F.lit(0.0).alias("boost"))
-    related = model.bought.join(model.related, "product_id").select("user_id", F.col("offer").alias("product_id"), "boost")
-    candidates = popular.unionByName(related).groupBy("user_id", "product_id").agg(F.sum("boost").alias("boost"))
-    new = candidates.join(model.bought, ["user_id", "product_id"], "left_anti").join(model.popular, "product_id")
-    scored = new.select("user_id", "product_id", F.round(F.log("buyers") + F.col("boost"), 9).alias("score"))
+    new, known = F.lit(True).alias("new"), F.lit(False).alias("new")
+    popular = places.join(ranked, "place").select("user_id", "product_id", F.lit(0.0).alias("boost"), new)
+    related = bought.join(pairs, "product_id").select("user_id", F.col("offer").alias("product_id"), "boost", new)
+    candidates = popular.unionByName(related).unionByName(bought.select("user_id", "product_id", F.lit(0.0).alias("boost"), known))
+    offers = candidates.groupBy("user_id", "product_id").agg(F.sum("boost").alias("boost"), F.bool_and("new").alias("new")).where("new")
+    scored = offers.join(ranked, "product_id").select("user_id", "product_id", F.round(F.log("buyers") + F.col("boost"), 9).alias("score"))
     best = latest_n_per_key(scored, "user_id", [F.desc("score"), F.asc("product_id")], k, "rank")
     return best.select("user_id", "rank", "product_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -45,6 +46,16 @@ def test_recommendations_are_new_and_ignore_later_purchases(spark):
     assert got == {(1, 1, "11"), (2, 1, "2"), (2, 2, "11"), (3, 1, "1"), (3, 2, "2")}
 
 
+def test_candidates_are_ranked_where_the_purchases_of_their_user_are(spark, monkeypatch):
+    rows = [(f"t{n}", n % 5, "2023-05-01", f"{('1', '2', '11', '12')[n % 4]},{('1', '2', '11')[n % 3]}", 0) for n in range(12)]
+    model = baskets.train_recommender(_buys(spark, rows), fixture.products(spark), dt.date(2024, 1, 1), new_run_dir(spark, "recommender_test"))
+    best = baskets.recommend(model)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+L?, product_id", plan)
+    monkeypatch.setattr(baskets, "SENT_PRODUCTS", 0)
+    assert sorted(best.collect()) == sorted(baskets.recommend(model).collect()) != []
+
+
 def test_recommendations_are_bought_later(spark, sf001):
     """At least 0.8 times as many customers find a later purchase in their list as in that of the most popular new products."""
     txns, products, cutoff = src.transactions(spark, sf001), src.products(spark, sf001), dt.date(2024, 1, 1)
