@@ -4,7 +4,9 @@ Public tokenizers spend most of their time merging the pieces of words they have
 seen before.  Where the vocabulary proves that no token reaches across a space,
 a text's ids are those of its words put together.  Each distinct word is then
 encoded by the tokenizer library once and remembered by the Python worker,
-within a bound, and the result is the same as for the whole text.
+within a bound, and the result is the same as for the whole text.  Arrow finds the
+distinct words of a group of texts and puts the ids together, so that Python
+handles each word once for a group and not wherever it stands.
 """
 
 from __future__ import annotations
@@ -17,10 +19,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cardledger.llm.words import slices
 
+#: New words that the library encodes as one string.
+TOGETHER = 100
+
 #: Words remembered by each Python worker, and the longest word remembered.
 REMEMBERED, LONGEST = 1_000_000, 64
 
@@ -93,6 +99,10 @@ class TextEncoder:
             and spec["normalizer"] in LOCAL_NORMALIZERS
             and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in spec["added_tokens"])
         )
+        # Where spaces are kept, the token that begins with one begins the word behind it.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False) if self.by_word and spec["pre_tokenizer"] == WORD_SPLITTERS[0] and not spec["normalizer"] else {}
+        self.begins_with_space = np.zeros(max([*vocabulary.values(), *(t["id"] for t in spec["added_tokens"])], default=0) + 1, bool)
+        self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.marks = dict(zip(MARKS, self.encode(list(MARKS)), strict=True))
         self.first = Remembered(self.encode)
         self.after_space = Remembered(self._encode_after_space)
@@ -101,12 +111,23 @@ class TextEncoder:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_joined(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids behind a space, from one string of them all; nothing if the ids can't be told apart."""
+        (ids,) = self.encode(["".join(" " + w for w in words)])
+        begins = (4 * np.flatnonzero(self.begins_with_space[np.frombuffer(ids, "<u4")])).tolist()
+        if len(begins) == len(words):
+            yield from ((w, ids[a:b]) for w, a, b in zip(words, begins, [*begins[1:], len(ids)], strict=True))
+
     def _encode_after_space(self, words: list[str]) -> list[bytes]:
         """Encode each word behind a space; one that ends in a mark is put together from the bare word and the mark."""
         known = self.after_space.known
         bare = [w[:-1] if w[-1:] in self.marks and w[-2:-1] in LETTERS else w for w in words]
         missing = list(set(bare).difference(known))
-        known.update(zip(missing, self.encode([" " + w for w in missing]), strict=True))
+        joined = [w for w in missing if w and w == w.strip() and " " not in w] if self.begins_with_space.any() else []
+        for at in range(0, len(joined), TOGETHER):
+            known.update(self._encode_joined(joined[at : at + TOGETHER]))
+        alone = [w for w in missing if w not in known]
+        known.update(zip(alone, self.encode([" " + w for w in alone]), strict=True))
         return [known[b] if len(b) == len(w) else known[b] + self.marks[w[-1]] for b, w in zip(bare, words, strict=True)]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
@@ -114,11 +135,19 @@ class TextEncoder:
         if not self.by_word:
             yield from self.encode(texts)
             return
-        split = [(_SPACE_BESIDE_CHARACTER if _SPACE_INSIDE_SPACES.search(t) else " ") for t in texts]
-        words = [t.split(s) if isinstance(s, str) else s.split(t) for t, s in zip(texts, split, strict=True)]
-        begins = self.first.of([w[:1] for w in words])
-        for begin, rest in zip(begins, self.after_space.of([w[1:] for w in words]), strict=True):
-            yield b"".join(begin + rest)
+        if any(map(_SPACE_INSIDE_SPACES.search, texts)):
+            split = [_SPACE_BESIDE_CHARACTER.split(t) if _SPACE_INSIDE_SPACES.search(t) else t.split(" ") for t in texts]
+            words = pa.array(split, pa.large_list(pa.large_string()))
+        else:
+            words = pc.split_pattern(pa.array(texts, pa.large_string()), " ").cast(pa.large_list(pa.large_string()))
+        first, distinct = words.offsets, words.values.dictionary_encode()
+        (begins,) = self.first.of([words.values.take(first[:-1]).to_pylist()])
+        (encoded,) = self.after_space.of([distinct.dictionary.to_numpy(zero_copy_only=False).tolist()])
+        _, places, ids = pa.array(encoded, pa.large_binary()).take(distinct.indices).buffers()
+        place, ids = np.frombuffer(places, np.int64), memoryview(ids)
+        first = first.to_numpy()
+        for begin, start, end in zip(begins, place[first[:-1] + 1].tolist(), place[first[1:]].tolist(), strict=True):
+            yield begin + ids[start:end]
 
 
 @functools.lru_cache(maxsize=4)
