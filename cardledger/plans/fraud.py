@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.coordinates import is_valid_coordinate
-from cardledger.operators.ordered import with_latest, with_previous, with_totals_before
+from cardledger.operators.ordered import deal, with_latest, with_previous, with_totals_before
 from cardledger.operators.sinks import write_table
 from cardledger.plans.sql_snippets import valid_coordinate_sql
 from cardledger.session import new_run_dir
@@ -48,8 +48,9 @@ def impossible_travel(txns: DataFrame, max_speed: float = 1000, min_distance: fl
         F.col("card_id").isNotNull() & F.col("timestamp").isNotNull() & is_valid_coordinate("lat", 90) & is_valid_coordinate("longitude", 180)
     )
     at = F.struct("timestamp", F.trim("lat").cast("double").alias("lat"), F.trim("longitude").cast("double").alias("longitude"))
-    payments = placed.groupBy("card_id", "id").agg(F.min(at).alias("at")).select("card_id", "id", "at.*")
-    compared = with_previous(payments, "card_id", ["timestamp", "id"], ["id", "timestamp", "lat", "longitude"]).where("previous IS NOT NULL")
+    rows = txns.count()
+    payments = deal(placed, rows, "card_id", "id").groupBy("card_id", "id").agg(F.min(at).alias("at")).select("card_id", "id", "at.*")
+    compared = with_previous(payments, "card_id", ["timestamp", "id"], ["id", "timestamp", "lat", "longitude"], rows=rows).where("previous IS NOT NULL")
     before = F.col("previous")
     return compared.select(
         "card_id",
@@ -93,21 +94,22 @@ def compromised_companies(txns: DataFrame, days: int = 30) -> DataFrame:
     """
     paid = txns.where(F.col("card_id").isNotNull() & F.col("business_id").isNotNull() & F.col("timestamp").isNotNull())
     paid = paid.select("card_id", "business_id", "timestamp", "declined", "decline_reason")
+    rows = txns.count()
     suspected = (F.col("declined") == 1) & F.lower("decline_reason").startswith("suspected fraud")
     signs = paid.where(suspected).select("card_id", "business_id", "timestamp").distinct()
     # From the last sign of a card back to its first, "previous" is the one that follows in time.
     latest_first = [F.desc("timestamp"), F.asc("business_id")]
     stepped = signs.withColumn("back", -_at())
-    stepped = with_previous(stepped, "card_id", ["back", "business_id"], ["business_id", "timestamp"], "next")
+    stepped = with_previous(stepped, "card_id", ["back", "business_id"], ["business_id", "timestamp"], "next", rows)
     changed = F.when(F.col("next.business_id") != F.col("business_id"), F.col("next.timestamp"))
-    told = with_latest(stepped.withColumn("changed", changed), "card_id", latest_first, "changed", "elsewhere")
+    told = with_latest(stepped.withColumn("changed", changed), "card_id", latest_first, "changed", "elsewhere", rows)
     sign = F.struct("business_id", "timestamp", "elsewhere").alias("sign")
     # At the same moment payments come first on the way back, as a sign must be later.
     events = told.select("card_id", "business_id", "timestamp", sign).unionByName(
         paid.select("card_id", "business_id", "timestamp").distinct(), allowMissingColumns=True
     )
     order = [F.desc("timestamp"), F.col("sign").isNotNull(), F.asc("business_id")]
-    followed = with_latest(events, "card_id", order, "sign", "follows").where("sign IS NULL")
+    followed = with_latest(events, "card_id", order, "sign", "follows", 2 * rows).where("sign IS NULL")
     elsewhere = F.when(F.col("follows.business_id") != F.col("business_id"), F.col("follows.timestamp")).otherwise(F.col("follows.elsewhere"))
     hit = F.coalesce(elsewhere <= F.col("timestamp") + F.make_dt_interval(F.lit(days)), F.lit(False))
     per_card = followed.groupBy("business_id", "card_id").agg(F.max(hit).alias("hit"))
@@ -135,25 +137,25 @@ FROM counts
 """
 
 
-def _history(payments: DataFrame, key: str, spans: dict[str, int], measures: dict[str, Column]) -> DataFrame:
+def _history(payments: DataFrame, key: str, spans: dict[str, int], measures: dict[str, Column], rows: int) -> DataFrame:
     """For every ``key`` and moment with a payment: ``<span>_<measure>`` over the payments at most so many microseconds before, strictly earlier.
 
     ``measures`` are sums over the payments of one moment.  Each moment also asks for the totals where its spans
     begin; what was added since then lies within the span.  So a key with a large share of all
-    payments is sorted in many ranges, like all others.
+    payments is sorted in many ranges, like all others.  At most ``rows`` are sorted.
     """
-    moments = payments.where(F.col(key).isNotNull()).groupBy(key, "at").agg(*(m.alias(name) for name, m in measures.items()))
+    moments = deal(payments.where(F.col(key).isNotNull()), rows, key, "at").groupBy(key, "at").agg(*(m.alias(name) for name, m in measures.items()))
     asked = moments.withColumn("span", F.explode(F.array(*(F.lit(s).cast("long") for s in (0, *spans.values())))))
     asked = asked.withColumns({m: F.when(F.col("span") == 0, F.col(m)).otherwise(0) for m in measures})
     # The beginning of a span comes before the payments of that moment, which belong to the span.
     order = [F.col(key), F.col("at") - F.col("span"), F.desc("span")]
-    told = with_totals_before(asked, order, list(measures))
+    told = with_totals_before(asked, order, list(measures), rows=rows)
 
     def since(span: int, measure: str) -> Column:
         total = F.col("before")[measure]
         return F.sum(F.when(F.col("span") == 0, total).when(F.col("span") == span, -total))
 
-    return told.groupBy(key, "at").agg(*(since(span, m).alias(f"{name}_{m}") for name, span in spans.items() for m in measures))
+    return deal(told, rows, key, "at").groupBy(key, "at").agg(*(since(span, m).alias(f"{name}_{m}") for name, span in spans.items() for m in measures))
 
 
 def fraud_features(txns: DataFrame) -> DataFrame:
@@ -165,15 +167,18 @@ def fraud_features(txns: DataFrame) -> DataFrame:
     columns = ["timestamp", "card_id", "business_id", "amount", "declined"]
     # A struct sorts NULLs first; a flag before each value puts them last.
     ordered = F.struct(*(f for c in columns for f in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
-    first = txns.where(F.col("timestamp").isNotNull()).groupBy("id").agg(F.min(ordered).alias("first"))
+    # Each payment is sorted once itself and once for each of up to three spans.
+    rows = 4 * txns.count()
+    first = deal(txns.where(F.col("timestamp").isNotNull()), rows, "id").groupBy("id").agg(F.min(ordered).alias("first"))
     payments = first.select("id", *(F.col(f"first.{c}").alias(c) for c in columns)).withColumn("at", _at()).drop("timestamp")
     payments = write_table(payments, new_run_dir(txns.sparkSession, "payments"))
     count, declines = F.count(F.lit(1)), F.count_if(F.col("declined") == 1)
     of_card = {"n": count, "declines": declines, "amounts": F.count("amount"), "amount": F.coalesce(F.sum("amount"), F.lit(0))}
     of_company = {"n": count, "declines": declines, "flags": F.count("declined")}
-    by_card = _history(payments, "card_id", {"card_1h": HOUR, "card_24h": 24 * HOUR, "card_30d": 720 * HOUR}, of_card)
-    by_company = _history(payments, "business_id", {"company_1h": HOUR, "company_30d": 720 * HOUR}, of_company)
-    known = payments.join(by_card, ["card_id", "at"], "left").join(by_company, ["business_id", "at"], "left")
+    by_card = _history(payments, "card_id", {"card_1h": HOUR, "card_24h": 24 * HOUR, "card_30d": 720 * HOUR}, of_card, rows)
+    by_company = _history(payments, "business_id", {"company_1h": HOUR, "company_30d": 720 * HOUR}, of_company, rows)
+    known = deal(payments, rows, "card_id", "at").join(by_card, ["card_id", "at"], "left")
+    known = deal(known, rows, "business_id", "at").join(by_company, ["business_id", "at"], "left")
     none = F.lit(0).cast("long")
     return known.select(
         "id",

@@ -42,7 +42,7 @@ def account_statements(txns: DataFrame, cards: DataFrame, fixes: DataFrame, work
     )
     timeline = payments.unionByName(corrections, allowMissingColumns=True)
     order = [F.asc("at"), F.asc("is_payment"), F.asc("fix_id")]
-    placed = with_latest(timeline, "card_id", order, "new_iban", "latest").where("is_payment")
+    placed = with_latest(timeline, "card_id", order, "new_iban", "latest", txns.count() + fixes.count()).where("is_payment")
     month = F.trunc(F.to_date("at"), "month").alias("month")
     per_card = placed.groupBy(F.coalesce("latest", "own_iban").alias("iban"), month, "card_id").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger.operators import ordered
 from cardledger.plans import fraud
 
 from . import fixture
@@ -89,3 +90,25 @@ def test_signs_and_features_of_a_card_with_most_payments(spark):
         day = before(row, 1, 24)
         want = (len(before(row, 1, 1)), len(day), sum(r[5] == 1 for r in day), mean(amounts), len(before(row, 2, 1)), mean(flags))
         assert features[row[0]] == want, row
+
+
+def test_large_tables_are_dealt_into_more_ranges(spark, monkeypatch):
+    """Invented payments, many for the size of a task set here: no range is much larger than that, and the results stay."""
+    cards = spark.range(2000).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 9 > 0, F.concat(F.lit("c"), F.col("id") % 7)).alias("card_id"),
+        F.when(F.col("id") % 8 > 0, F.concat(F.lit("b"), F.col("id") % 3)).alias("business_id"),
+        F.timestamp_seconds(F.col("id") * 7919 % 5000 * 600).cast("timestamp_ntz").alias("timestamp"),
+        (F.col("id") % 50).cast("decimal(12,2)").alias("amount"),
+        (F.col("id") % 4 == 0).cast("tinyint").alias("declined"),
+        F.when(F.col("id") % 16 == 0, "Suspected fraud").alias("decline_reason"),
+        (F.col("id") % 90).cast("string").alias("lat"),
+        (F.col("id") % 170).cast("string").alias("longitude"),
+    )
+    jobs = (fraud.fraud_features, fraud.impossible_travel, fraud.compromised_companies)
+    usual = [sorted(map(str, job(cards).collect())) for job in jobs]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 2000 // (3 * parts))
+    assert all(usual) and [sorted(map(str, job(cards).collect())) for job in jobs] == usual
+    sizes = ordered.write_in_ranges(cards, [F.col("timestamp")], rows=2000).groupBy("_range").count().collect()
+    assert len(sizes) > 2 * parts and max(r["count"] for r in sizes) < 2000 // parts
